@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.plans import ingest, reports
+from venuelens.plans import activity, approx, curation, ingest, quality, reports, words
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
 
@@ -110,3 +110,158 @@ def build_reports(spark: SparkSession, folder: str, clean_folder: str | None = N
         clean_folder = scratch_path(spark, "cleaned")
         ingest.run_ingest(spark, folder, clean_folder)
     return reports.run_reports(spark, clean_folder, out_folder or scratch_path(spark, "reports"))
+
+
+# ---- curated tables and dimensions ----------------------------------------------------
+
+def _dedup_reviews(feeds: FeedSet) -> DataFrame:
+    return curation.dedup_reviews(ingest.clean_reviews(feeds.reviews))
+
+
+def dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _dedup_reviews(FeedSet(spark, folder))
+
+
+def dedup_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.dedup_businesses(FeedSet(spark, folder).businesses)
+
+
+def business_category_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.business_category_bridge(FeedSet(spark, folder).businesses)
+
+
+def category_dimension_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.category_dimension_keyed(FeedSet(spark, folder).businesses)
+
+
+def city_state_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.city_state_dimension(FeedSet(spark, folder).businesses)
+
+
+def business_attributes_long(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.business_attributes_long(FeedSet(spark, folder).businesses)
+
+
+def dict_attribute_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.dict_attribute_flags(FeedSet(spark, folder).businesses)
+
+
+def business_hours_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.business_hours_parsed(FeedSet(spark, folder).businesses)
+
+
+def businesses_open_at(spark: SparkSession, folder: str, weekday: str = "Saturday",
+                       minute: int = 1320) -> DataFrame:
+    return curation.businesses_open_at(FeedSet(spark, folder).businesses, weekday, minute)
+
+
+def elite_years(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.elite_years(FeedSet(spark, folder).members)
+
+
+# ---- activity analytics ---------------------------------------------------------------
+
+def rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.rating_gap(curation.dedup_businesses(feeds.businesses), _dedup_reviews(feeds))
+
+
+def listed_vs_actual_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.listed_vs_actual_review_counts(
+        curation.dedup_businesses(feeds.businesses), _dedup_reviews(feeds))
+
+
+def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.member_review_activity(feeds.members, _dedup_reviews(feeds))
+
+
+def category_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.category_ratings(curation.business_category_bridge(feeds.businesses),
+                                     _dedup_reviews(feeds))
+
+
+def top_businesses_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.top_businesses_per_city(feeds.businesses, _dedup_reviews(feeds))
+
+
+def top_words_per_business(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_words_per_business(_dedup_reviews(FeedSet(spark, folder)))
+
+
+def monthly_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.monthly_review_trend(_dedup_reviews(FeedSet(spark, folder)))
+
+
+def rolling_checkins_28d(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_checkins_28d(ingest.checkin_events(FeedSet(spark, folder).checkins))
+
+
+def checkin_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.checkin_hour_heatmap(ingest.checkin_events(FeedSet(spark, folder).checkins))
+
+
+def business_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.business_engagement(_dedup_reviews(feeds), ingest.clean_tips(feeds.tip_lines),
+                                        ingest.checkin_events(feeds.checkins))
+
+
+def member_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.member_cohort_activity(feeds.members, _dedup_reviews(feeds))
+
+
+def first_review_delay(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.first_review_delay(feeds.members, _dedup_reviews(feeds))
+
+
+def checkins_iso_year_week(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.checkins_iso_year_week(ingest.checkin_events(FeedSet(spark, folder).checkins))
+
+
+def checkins_monthly_all_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return activity.checkins_monthly_all_businesses(
+        feeds.businesses, ingest.checkin_events(feeds.checkins),
+        ingest.clean_reviews(feeds.reviews))
+
+
+def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    geo = curation.current_business_rows(feeds.businesses, ["business_id", "latitude", "longitude"])
+    return activity.geo_grid_density(geo, _dedup_reviews(feeds))
+
+
+# ---- word statistics and sketches -----------------------------------------------------
+
+def closed_vs_open_words(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return words.closed_vs_open_words(curation.dedup_businesses(feeds.businesses),
+                                      _dedup_reviews(feeds))
+
+
+def star_word_log_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return words.star_word_log_odds(_dedup_reviews(FeedSet(spark, folder)))
+
+
+def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
+    return words.heavy_hitter_words(ingest.clean_reviews(FeedSet(spark, folder).reviews))
+
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_reviewers(FeedSet(spark, folder).reviews)
+
+
+def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_review_length_quantiles(_dedup_reviews(FeedSet(spark, folder)))
+
+
+# ---- delivery checks ------------------------------------------------------------------
+
+def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_validation_report(FeedSet(spark, folder))

@@ -29,7 +29,7 @@ def review_counts(business: DataFrame, review: DataFrame) -> DataFrame:
     Every review row counts (repeats and null review ids too); the feed's listed
     review_count is not used.  Closed businesses first, then most reviewed, then id.
     """
-    counts = review.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_count"))
+    counts = review.groupBy("business_id").agg(F.count("*").alias("review_count"))
     named = business.select("business_id", F.col("name").alias("business_name"), "is_open")
     return (counts.join(named, "business_id", "inner")
             .select("business_id", "review_count", "business_name", "is_open")
@@ -42,7 +42,7 @@ def review_word_counts(business: DataFrame, review: DataFrame) -> DataFrame:
     name, is_open, stars, postal_code, categories and WiFi attached."""
     tokens = review.where(F.col("text").isNotNull()).select(
         "business_id", F.explode(space_tokens("text")).alias("words"))
-    counts = tokens.groupBy("business_id", "words").agg(F.count(F.lit(1)).alias("word_count"))
+    counts = tokens.groupBy("business_id", "words").agg(F.count("*").alias("word_count"))
     attrs = business.select("business_id", "name", "is_open", "stars", "postal_code",
                             "categories", "WiFi")
     return counts.join(attrs, "business_id", "inner").select(
@@ -71,7 +71,7 @@ def checkin_counts(checkin: DataFrame, grain: str) -> DataFrame:
     """Check-in events per (period, business_id); invalid items form a null period."""
     name, bucket = GRAINS[grain]
     return checkin.groupBy(bucket(F.col("date")).alias(name), "business_id").agg(
-        F.count(F.lit(1)).alias("count"))
+        F.count("*").alias("count"))
 
 
 def checkin_report(business: DataFrame, checkin: DataFrame, stars_avg: DataFrame,
