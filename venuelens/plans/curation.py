@@ -27,10 +27,17 @@ def dedup_reviews(clean_review: DataFrame) -> DataFrame:
     return keep_max_per_key(keyed, ["review_id"], ["useful", "funny", "cool"])
 
 
+# Columns that break ties between re-deliveries with equal review_count and stars, in
+# order, so the kept row is the same whichever columns a caller asks for.
+BUSINESS_TIE_COLUMNS = ["name", "city", "state", "address", "postal_code", "is_open",
+                        "latitude", "longitude", "categories"]
+
+
 def current_business_rows(businesses: DataFrame, columns: list[str]) -> DataFrame:
     """One cleaned business row per id (ids that were null in the feed are dropped):
-    the re-delivery with the largest review_count, then stars."""
-    wanted = list(dict.fromkeys(["business_id", "review_count", "stars"] + columns))
+    the re-delivery with the largest review_count, then stars, then the tie columns."""
+    wanted = list(dict.fromkeys(["business_id", "review_count", "stars"] + BUSINESS_TIE_COLUMNS
+                                + columns))
     cleaned = clean_businesses(businesses).select(*wanted).where(F.col("business_id") != "0")
     return keep_max_per_key(cleaned, ["business_id"], ["review_count", "stars"]).select(*columns)
 
