@@ -18,7 +18,6 @@ from venuelens.schemas import (ATTRIBUTE_FIELDS, EXPANDED_DICT_KEYS, QUOTED_ENUM
                                WEEKDAYS)
 from venuelens.sources.feeds import FeedSet, parse_tip_lines
 from venuelens.sources.tables import read_table, write_table
-from venuelens.functions.dicts import dict_text_to_json
 
 # Cleaned table name for each cleaning step, in the order the ingest writes them.
 TABLES = ["tip", "business", "business_categories", "business_postal_code", "business_city",
@@ -44,9 +43,9 @@ def clean_tips(tip_lines: DataFrame) -> DataFrame:
 def _business_fields(businesses: DataFrame) -> DataFrame:
     """Trimmed identity fields, 39 attributes and 7 hours, with null strings as '0'.
 
-    Quoted enums are unquoted and the expanded dict attributes are rewritten to JSON
-    text before the fill, so a missing dict parses later as null flags while a
-    ``None`` value inside a dict reads as 'False'.
+    Quoted enums are unquoted.  The fill comes before the dict attributes are parsed,
+    so a missing dict parses later as null flags while a ``None`` value inside a dict
+    reads as 'False'.
     """
     identity = [trim_spaces(c).alias(c)
                 for c in ["business_id", "city", "name", "postal_code", "state", "address"]]
@@ -56,8 +55,6 @@ def _business_fields(businesses: DataFrame) -> DataFrame:
     for field, column in zip(ATTRIBUTE_FIELDS, flatten_struct("attributes", ATTRIBUTE_FIELDS)):
         if field in QUOTED_ENUM_ATTRIBUTES:
             column = unquote_everywhere(column).alias(field)
-        elif field in EXPANDED_DICT_KEYS:
-            column = dict_text_to_json(column).alias(field)
         attributes.append(column)
     hours = flatten_struct("hours", WEEKDAYS, prefix="hours_")
     return fill_strings(businesses.select(*identity, *scalars, *attributes, *hours), "0")
