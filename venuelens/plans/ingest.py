@@ -17,7 +17,7 @@ from venuelens.operators.reshape import (explode_delimited, expand_dict_columns,
 from venuelens.schemas import (ATTRIBUTE_FIELDS, EXPANDED_DICT_KEYS, QUOTED_ENUM_ATTRIBUTES,
                                WEEKDAYS)
 from venuelens.sources.feeds import FeedSet, parse_tip_lines
-from venuelens.sources.tables import read_table, write_table
+from venuelens.sources.tables import row_counts, write_tables
 
 # Cleaned table name for each cleaning step, in the order the ingest writes them.
 TABLES = ["tip", "business", "business_categories", "business_postal_code", "business_city",
@@ -151,10 +151,8 @@ def run_ingest(spark: SparkSession, feed_folder: str, out_folder: str,
     return one (table_name, row_count) row per table written.
 
     Each table is replaced as a whole, so a rerun (also after a stop part-way)
-    leaves the same ten tables.  Row counts are read back from the written files.
+    leaves the same ten tables.  The ten writes are independent jobs and run
+    concurrently; row counts are read back from the written files.
     """
-    tables = cleaned_tables(FeedSet(spark, feed_folder, fmt))
-    for name in TABLES:
-        write_table(tables[name], out_folder, name)
-    counts = [(name, read_table(spark, out_folder, name).count()) for name in TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    write_tables(cleaned_tables(FeedSet(spark, feed_folder, fmt)), out_folder)
+    return row_counts(spark, out_folder, TABLES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.text import space_tokens
 from venuelens.functions.time import day_text, iso_week, leading_date, month_text
-from venuelens.sources.tables import read_table, write_table
+from venuelens.sources.tables import read_table, row_counts, write_tables
 
 # Report table name for each report, in the order they are built.
 REPORT_TABLES = ["review_count", "business_closed_words", "business_stars_avg",
@@ -92,19 +92,19 @@ def checkin_report(business: DataFrame, checkin: DataFrame, stars_avg: DataFrame
 def run_reports(spark: SparkSession, clean_folder: str, out_folder: str) -> DataFrame:
     """Build the six reports from the cleaned tables in ``clean_folder``.
 
-    The review means are written first and read back by the three check-in reports.
-    Returns one (table_name, row_count) row per written report.
+    The review means are written first (together with the two review reports) and
+    read back by the three check-in reports.  Returns one (table_name, row_count) row
+    per written report.
     """
     business = read_table(spark, clean_folder, "business")
     review = read_table(spark, clean_folder, "review")
     checkin = read_table(spark, clean_folder, "checkin")
 
-    write_table(review_counts(business, review), out_folder, "review_count")
-    write_table(review_word_counts(business, review), out_folder, "business_closed_words")
-    write_table(average_stars(review), out_folder, "business_stars_avg")
+    write_tables({"review_count": review_counts(business, review),
+                  "business_closed_words": review_word_counts(business, review),
+                  "business_stars_avg": average_stars(review)}, out_folder)
     stars_avg = read_table(spark, out_folder, "business_stars_avg")
-    for grain in ("daily", "weekly", "monthly"):
-        write_table(checkin_report(business, checkin, stars_avg, grain), out_folder,
-                    f"business_checkin_{grain}_stars_compare")
-    counts = [(t, read_table(spark, out_folder, t).count()) for t in REPORT_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    write_tables({f"business_checkin_{grain}_stars_compare":
+                  checkin_report(business, checkin, stars_avg, grain)
+                  for grain in ("daily", "weekly", "monthly")}, out_folder)
+    return row_counts(spark, out_folder, REPORT_TABLES)
