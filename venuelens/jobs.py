@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.plans import activity, approx, curation, ingest, quality, reports, words
+from venuelens.plans import (activity, approx, curation, friends, ingest, quality, reports,
+                             words)
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
 
@@ -265,3 +266,50 @@ def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_validation_report(FeedSet(spark, folder))
+
+
+# ---- friend graph ---------------------------------------------------------------------
+
+def _friend_graph(spark: SparkSession, folder: str):
+    members = FeedSet(spark, folder).members
+    return members, friends.directed_edges(members)
+
+
+def friend_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    _, edges = _friend_graph(spark, folder)
+    return friends.friend_degrees(edges)
+
+
+def mutual_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    _, edges = _friend_graph(spark, folder)
+    return friends.mutual_friend_pairs(edges)
+
+
+def dangling_friend_refs(spark: SparkSession, folder: str) -> DataFrame:
+    members, edges = _friend_graph(spark, folder)
+    return friends.dangling_friend_refs(edges, members)
+
+
+def friend_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    members, edges = _friend_graph(spark, folder)
+    return friends.friend_profiles(edges, ingest.clean_members(members))
+
+
+def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    members, edges = _friend_graph(spark, folder)
+    return friends.connected_components(friends.graph_vertices(members, edges), edges)
+
+
+def friend_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    members, edges = _friend_graph(spark, folder)
+    return friends.pagerank(friends.graph_vertices(members, edges), edges)
+
+
+def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    _, edges = _friend_graph(spark, folder)
+    return friends.triangle_counts(edges)
+
+
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    members, edges = _friend_graph(spark, folder)
+    return friends.label_propagation(friends.graph_vertices(members, edges), edges)
