@@ -13,6 +13,10 @@ from venuelens.plans import (activity, approx, curation, friends, ingest, qualit
                              words)
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
+from venuelens.streaming import checkins as stream_checkins
+from venuelens.streaming import reviews as stream_reviews
+from venuelens.streaming import tips as stream_tips
+from venuelens.streaming.sinks import feed_source_glob
 
 
 # ---- ingest stage: the ten cleaned tables -------------------------------------------
@@ -313,3 +317,46 @@ def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
 def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.label_propagation(friends.graph_vertices(members, edges), edges)
+
+
+# ---- streaming jobs, run until the feed present at start is consumed -------------------
+
+def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = scratch_path(spark, label)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "stream-review-ingest")
+    return stream_reviews.ingest_reviews(spark, feed_source_glob(folder, "reviews"), table, ckpt)
+
+
+def stream_dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "stream-review-dedup")
+    return stream_reviews.dedup_review_stream(spark, feed_source_glob(folder, "reviews"), table,
+                                              ckpt)
+
+
+def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream-review-counts")
+    return stream_reviews.running_review_counts(spark, feed_source_glob(folder, "reviews"), out,
+                                                ckpt)
+
+
+def stream_weekly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream-weekly-reviews")
+    return stream_reviews.weekly_review_counts(spark, feed_source_glob(folder, "reviews"), out,
+                                               ckpt)
+
+
+def stream_checkin_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream-daily-checkins")
+    return stream_checkins.daily_checkin_counts(spark, feed_source_glob(folder, "checkins"), out,
+                                                ckpt)
+
+
+def stream_tip_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "stream-tips")
+    tips, _ = stream_tips.ingest_tips_with_quarantine(
+        spark, feed_source_glob(folder, "tip_lines"), f"{out}/tips", f"{out}/quarantine", ckpt)
+    return tips
