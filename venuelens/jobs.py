@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.plans import (activity, approx, curation, friends, ingest, quality, reports,
-                             words)
+from venuelens.plans import (activity, approx, curation, friends, ingest, models, quality,
+                             reports, words)
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
 from venuelens.streaming import checkins as stream_checkins
@@ -360,3 +360,19 @@ def stream_tip_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     tips, _ = stream_tips.ingest_tips_with_quarantine(
         spark, feed_source_glob(folder, "tip_lines"), f"{out}/tips", f"{out}/quarantine", ckpt)
     return tips
+
+
+# ---- models -----------------------------------------------------------------------------
+
+def review_star_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.review_star_classifier(_dedup_reviews(FeedSet(spark, folder)))
+
+
+def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedSet(spark, folder)
+    return models.closure_classifier(curation.dedup_businesses(feeds.businesses), feeds.businesses,
+                                     _dedup_reviews(feeds))
+
+
+def member_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.member_clusters(FeedSet(spark, folder).members)
