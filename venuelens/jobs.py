@@ -8,8 +8,9 @@ lives in ``venuelens.plans`` and ``venuelens.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelens.plans import (activity, approx, curation, friends, ingest, models, quality,
+from venuelens.plans import (activity, approx, curation, friends, geo, ingest, models, quality,
                              reports, words)
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
@@ -376,3 +377,12 @@ def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.member_clusters(FeedSet(spark, folder).members)
+
+
+# ---- geography ------------------------------------------------------------------------
+
+def nearby_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    rows = curation.current_business_rows(FeedSet(spark, folder).businesses,
+                                          ["business_id", "latitude", "longitude"])
+    return geo.nearby_pairs(rows.where(F.col("latitude").isNotNull()
+                                       & F.col("longitude").isNotNull()))
