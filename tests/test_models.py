@@ -53,3 +53,20 @@ def test_member_clusters_are_a_fixed_point(spark, data_root):
     own = d2[np.arange(len(x)), labels]
     assert np.all(own <= d2.min(axis=1) + 1e-9)
     assert np.allclose(got.loc[profiles.user_id.values].distance2.values, own)
+
+
+def test_review_topics_give_a_mixture_per_review(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    got = jobs.review_topics(spark, folder).toPandas()
+    reviews = curation.dedup_reviews(clean_reviews(FeedSet(spark, folder).reviews))
+    assert len(got) == reviews.where(F.col("text").isNotNull()).count()
+    sums = got.topic_mixture.map(sum)
+    assert np.allclose(sums, 1.0, atol=1e-6)
+    assert got.apply(lambda r: int(np.argmax(r.topic_mixture)) == r.top_topic, axis=1).all()
+    assert got.top_topic_words.map(len).eq(10).all()
+
+
+def test_word_vectors_cover_frequent_words(spark, data_root):
+    got = jobs.review_word_vectors(spark, str(data_root / "sf0.01")).toPandas()
+    assert got.word.is_unique and len(got) > 100
+    assert got.vector.map(len).eq(50).all()

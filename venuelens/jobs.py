@@ -386,3 +386,11 @@ def nearby_businesses(spark: SparkSession, folder: str) -> DataFrame:
                                           ["business_id", "latitude", "longitude"])
     return geo.nearby_pairs(rows.where(F.col("latitude").isNotNull()
                                        & F.col("longitude").isNotNull()))
+
+
+def review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return models.review_topics(_dedup_reviews(FeedSet(spark, folder)))
+
+
+def review_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return models.review_word_vectors(_dedup_reviews(FeedSet(spark, folder)))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.feature import (CountVectorizer, StandardScaler, StopWordsRemover,
+                                VectorAssembler, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import trim_spaces, utf8_byte_sum
+from venuelens.functions.text import trim_spaces, utf8_byte_sum, word_tokens
 from venuelens.functions.time import valid_date
 from venuelens.schemas import ATTRIBUTE_FIELDS, COMPLIMENT_FIELDS
 from venuelens.session import checkpoint_root
@@ -197,3 +198,41 @@ def member_clusters(members: DataFrame, k: int = 8, runs: int = 10) -> DataFrame
                         F.lit(0.0), lambda acc, v: acc + v)
     return model.transform(vectors).select(
         "user_id", F.col("prediction").cast("int").alias("cluster"), dist2.alias("distance2"))
+
+
+def review_topics(reviews: DataFrame, k: int = 10, vocab_size: int = 5000, min_df: int = 5,
+                  words_per_topic: int = 10, max_iter: int = 20) -> DataFrame:
+    """Topic mixture of every review from an LDA model, with the word list of the
+    review's main topic.
+
+    Words are lower-cased tokens without stop words; the vocabulary keeps the
+    ``vocab_size`` most frequent words found in at least ``min_df`` reviews.  The
+    online optimizer samples mini-batches, so each iteration is one distributed
+    pass and the driver holds only the k-by-vocabulary topic matrix.
+    """
+    rows = reviews.where(F.col("text").isNotNull()).select(
+        "review_id", word_tokens("text").alias("tokens"))
+    stop = StopWordsRemover(inputCol="tokens", outputCol="words")
+    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
+                             minDF=min_df)
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=11,
+              topicDistributionCol="mixture")
+    fitted = Pipeline(stages=[stop, counts, lda]).fit(rows)
+    vocab = fitted.stages[1].vocabulary
+    topics = fitted.stages[2].describeTopics(words_per_topic).collect()
+    words = F.array(*[F.array(*[F.lit(vocab[i]) for i in t["termIndices"]])
+                      for t in sorted(topics, key=lambda t: t["topic"])])
+    mixture = vector_to_array("mixture")
+    top = F.array_position(mixture, F.array_max(mixture)).cast("int")
+    return fitted.transform(rows).select(
+        "review_id", mixture.alias("topic_mixture"), (top - 1).alias("top_topic"),
+        F.element_at(words, top).alias("top_topic_words"))
+
+
+def review_word_vectors(reviews: DataFrame, size: int = 50, min_count: int = 5,
+                        window: int = 5) -> DataFrame:
+    """Word2Vec vectors of review words, one row per word with its vector."""
+    rows = reviews.where(F.col("text").isNotNull()).select(word_tokens("text").alias("words"))
+    model = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, seed=5,
+                     inputCol="words", outputCol="v", maxIter=1).fit(rows)
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
