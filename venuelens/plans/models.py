@@ -8,6 +8,8 @@ Spark ML's estimators.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.text import trim_spaces, utf8_byte_sum, word_tokens
 from venuelens.functions.time import valid_date
 from venuelens.schemas import ATTRIBUTE_FIELDS, COMPLIMENT_FIELDS
-from venuelens.session import checkpoint_root
+from venuelens.session import checkpoint_frame
 
 
 def held_out(id_col: str, modulus: int) -> F.Column:
@@ -73,8 +75,7 @@ def review_star_classifier(reviews: DataFrame, smoothing: float = 5.0,
     rows = reviews.where(F.col("stars").isNotNull() & F.col("text").isNotNull()).select(
         "review_id", "stars", F.round("stars").cast("int").alias("label"),
         held_out("review_id", 5).alias("is_test"), _review_words("text").alias("words"))
-    checkpoint_root(reviews.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = checkpoint_frame(rows)
     train = rows.where(~F.col("is_test"))
     mean = train.agg(F.avg("stars")).first()[0]
     weights = train.select(F.explode("words").alias("word"), "stars").groupBy("word").agg(
@@ -86,7 +87,7 @@ def review_star_classifier(reviews: DataFrame, smoothing: float = 5.0,
         return df.select("review_id", "stars", "label").join(sums, "review_id", "left").select(
             "review_id", "stars", "label", F.coalesce("score", F.lit(0.0)).alias("score"))
 
-    train_scores = scored(train).checkpoint(eager=True)
+    train_scores = checkpoint_frame(scored(train))
     edges = train_scores.agg(F.percentile_approx(
         "score", [i / bins for i in range(1, bins)], 10000)).first()[0]
     edge_array = F.array(*[F.lit(float(e)) for e in edges])
@@ -178,20 +179,20 @@ def member_clusters(members: DataFrame, k: int = 8, runs: int = 10) -> DataFrame
 
     Each run iterates until no centre moves, so the kept model is a fixed point:
     every member sits with its nearest centre and every centre is its members' mean.
-    The feature vectors are checkpointed once and shared by all runs.
+    The feature vectors are checkpointed once and shared by all runs, which are
+    submitted concurrently.
     """
     profiles = member_profiles(members).select(
         "user_id", F.col("x").cast("array<double>").alias("x"))
-    checkpoint_root(members.sparkSession)
-    vectors = profiles.select("user_id", "x", array_to_vector("x").alias("features")).checkpoint(
-        eager=True)
-    best = None
-    for seed in range(runs):
+    vectors = checkpoint_frame(
+        profiles.select("user_id", "x", array_to_vector("x").alias("features")))
+    def fit(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, initMode="k-means||").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        return model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(max_workers=min(runs, 4)) as pool:
+        fitted = list(pool.map(fit, range(runs)))
+    model = min(fitted, key=lambda t: (t[0], t[1]))[2]
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     centre = F.element_at(centres, F.col("prediction") + 1)
     dist2 = F.aggregate(F.zip_with("x", centre, lambda a, b: (a - b) * (a - b)),
@@ -231,8 +232,14 @@ def review_topics(reviews: DataFrame, k: int = 10, vocab_size: int = 5000, min_d
 
 def review_word_vectors(reviews: DataFrame, size: int = 50, min_count: int = 5,
                         window: int = 5) -> DataFrame:
-    """Word2Vec vectors of review words, one row per word with its vector."""
+    """Word2Vec vectors of review words, one row per word with its vector.
+
+    Training is spread over the session's default parallelism (one model part per
+    partition, averaged after each pass) instead of a single task.
+    """
     rows = reviews.where(F.col("text").isNotNull()).select(word_tokens("text").alias("words"))
+    partitions = max(1, reviews.sparkSession.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, seed=5,
-                     inputCol="words", outputCol="v", maxIter=1).fit(rows)
+                     inputCol="words", outputCol="v", maxIter=1,
+                     numPartitions=partitions).fit(rows)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.plans.curation import REVIEW_COLUMNS, merge_reviews
-from venuelens.session import checkpoint_root
+from venuelens.session import checkpoint_frame
 
 BUCKET = "review_bucket"
 
@@ -51,8 +51,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, table_path: str,
     else:
         merged = merge_reviews(incoming.select(*REVIEW_COLUMNS).limit(0), incoming)
     merged = merged.withColumn(BUCKET, _bucket("review_id", buckets))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = checkpoint_frame(merged)
     (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table_path))

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import lower_nonempty_tokens, word_tokens
-from venuelens.session import checkpoint_root
+from venuelens.session import checkpoint_frame
 
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint_frame(df)
 
 
 def closed_vs_open_words(business_rows: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -73,3 +74,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint_frame(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` to the shared checkpoint folder and return the copy.
+
+    The frame is persisted while the checkpoint is written, so its plan runs once
+    rather than once for the count and again for the files; the cache is released
+    as soon as the copy is durable.  The returned frame has no lineage before it.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
