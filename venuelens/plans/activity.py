@@ -144,7 +144,7 @@ def checkin_hour_heatmap(events: DataFrame) -> DataFrame:
     """Check-ins per business, ISO weekday (1 = Monday) and hour of day."""
     day = valid_full_time_date("date")
     timed = events.select("business_id", iso_weekday(day).alias("weekday"),
-                          F.substring("date", 12, 2).cast("int").alias("hour")).where(
+                          F.substring("date", 12, 2).try_cast("int").alias("hour")).where(
         F.col("weekday").isNotNull())
     return timed.groupBy("business_id", "weekday", "hour").agg(F.count("*").alias("checkins"))
 

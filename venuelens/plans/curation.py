@@ -136,7 +136,7 @@ def business_hours_parsed(businesses: DataFrame) -> DataFrame:
             .select(trim_spaces("business_id").alias("business_id"), F.inline(days))
             .where(F.col("text").rlike(_HOURS))
             .distinct())
-    part = [F.regexp_extract("text", _HOURS, i).cast("int") for i in range(1, 5)]
+    part = [F.regexp_extract("text", _HOURS, i).try_cast("int") for i in range(1, 5)]
     ok = (part[0] <= 23) & (part[1] <= 59) & (part[2] <= 23) & (part[3] <= 59)
     parsed = rows.where(ok).select(
         "business_id", "weekday",
@@ -175,6 +175,6 @@ def elite_years(members: DataFrame) -> DataFrame:
     years = members.select(trim_spaces("user_id").alias("user_id"),
                            F.explode(F.split(repaired, ",")).alias("item"))
     valid = years.where(F.col("item").rlike(r"^\d{4}$")).select(
-        "user_id", F.col("item").cast("int").alias("year"))
+        "user_id", F.col("item").try_cast("int").alias("year"))
     valid = valid.where(F.col("year").between(2004, 2030)).distinct()
     return valid.groupBy("year").agg(F.count("*").alias("elite_members"))
