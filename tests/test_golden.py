@@ -182,3 +182,11 @@ def test_stage_jobs_write_tables_and_reruns_replace_them(spark, feed_folder, tmp
     written = [tuple(r) for r in read_table(spark, out, "review_count").collect()]
     assert sorted(written) == sorted([("b2", 1, "Birch Bar", 0), ("b1", 2, "Alder Cafe", 1),
                                       ("b4", 1, "Dune Grill", 1)])
+
+
+def test_sql_form_of_checkin_report_matches(spark, tables):
+    business, review, checkin = tables["business"], tables["review"], tables["checkin"]
+    means = reports.average_stars(review)
+    for grain in ("daily", "weekly", "monthly"):
+        assert rows(reports.checkin_report_sql(spark, business, checkin, means, grain)) == rows(
+            reports.checkin_report(business, checkin, means, grain))

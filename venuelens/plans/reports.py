@@ -89,6 +89,23 @@ def checkin_report(business: DataFrame, checkin: DataFrame, stars_avg: DataFrame
                     "avg_stars"))
 
 
+def checkin_report_sql(spark: SparkSession, business: DataFrame, checkin: DataFrame,
+                       stars_avg: DataFrame, grain: str) -> DataFrame:
+    """The check-in report written as Spark SQL over named DataFrames.
+
+    Same rows and plan as ``checkin_report``; useful where analysts maintain the
+    joins as SQL text.
+    """
+    name, _ = GRAINS[grain]
+    return spark.sql(
+        f"""SELECT c.{name}, c.business_id, c.count, b.name, b.city, b.address, b.stars,
+                   m.avg_stars
+            FROM {{counts}} c
+            JOIN {{business}} b ON c.business_id = b.business_id
+            JOIN {{means}} m ON c.business_id = m.business_id""",
+        counts=checkin_counts(checkin, grain), business=business, means=stars_avg)
+
+
 def run_reports(spark: SparkSession, clean_folder: str, out_folder: str) -> DataFrame:
     """Build the six reports from the cleaned tables in ``clean_folder``.
 

@@ -34,16 +34,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` once and return a frame that reads the written copy.
-
-    Used to share one result among later steps without recomputing it, and to cut
-    long lineage with a durable copy in a shared folder.
-    """
-    write_table(df, folder, name)
-    return read_table(df.sparkSession, folder, name)
-
-
 def write_tables(tables: dict[str, DataFrame], folder: str, parallelism: int = 4) -> None:
     """Write independent tables as concurrent Spark jobs.
 
