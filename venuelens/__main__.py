@@ -1,10 +1,11 @@
 """Command line: run the ingest stage, the report stage, or any single job.
 
-    spark-submit -m venuelens ingest  --feeds FEEDS --out CLEAN
-    spark-submit -m venuelens reports --clean CLEAN --out REPORTS
-    spark-submit -m venuelens job checkins_monthly --feeds FEEDS --out RESULT
+    spark-submit --py-files venuelens.zip venuelens/__main__.py ingest --feeds F --out CLEAN
+    spark-submit --py-files venuelens.zip venuelens/__main__.py reports --clean CLEAN --out R
+    spark-submit --py-files venuelens.zip venuelens/__main__.py job checkins_monthly \\
+        --feeds F --out RESULT
 
-(or ``python -m venuelens ...`` with a local master).  Outputs are Parquet
+(or ``python -m venuelens --master 'local[8]' ...`` on one machine).  Outputs are Parquet
 folders; each run replaces them whole.
 """
 
