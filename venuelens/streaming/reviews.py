@@ -31,11 +31,14 @@ def dedup_review_stream(spark: SparkSession, source: str, table: str, checkpoint
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct cleaned review row once, dropping re-delivered copies.
 
-    The state holds the rows already emitted (all nine columns, nulls equal).
+    Rows are compared on all nine columns with nulls equal.  The dedup state is
+    keyed by a SHA-256 digest of the row's JSON form (which names every non-null
+    field), so it holds 32 bytes per distinct row instead of the review text.
     """
     stream = clean_reviews(read_feed_stream(spark, source, "reviews", max_files_per_trigger))
-    run_until_caught_up(append_to_table(stream.dropDuplicates(CLEAN_REVIEW_COLUMNS), table,
-                                        checkpoint))
+    digest = F.sha2(F.to_json(F.struct(*CLEAN_REVIEW_COLUMNS)), 256)
+    distinct = stream.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+    run_until_caught_up(append_to_table(distinct, table, checkpoint))
     return spark.read.parquet(table).select(*CLEAN_REVIEW_COLUMNS)
 
 
