@@ -68,3 +68,12 @@ def test_dedup_combines_before_the_shuffle(spark, folder):
     plan = plan_of(jobs.dedup_reviews(spark, folder))
     partial = re.search(r"Functions \[1\]: \[partial_max", plan)
     assert partial and "Exchange" in plan
+
+
+def test_each_dict_attribute_is_parsed_once(spark, folder):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = jobs.clean_businesses(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(re.findall(r"from_json\(", plan)) == 3
