@@ -113,35 +113,38 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-6, max_rounds: int = 500, check_every: int = 4) -> DataFrame:
+             tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
-    Because dangling vertices spread their mass like the teleport does, the ranks
-    are the solution x of x = (1-d)/N + d * S'x, where S holds only the real links
-    (rows of dangling vertices are zero), scaled to sum 1.  Iterating that needs no
-    global dangling sum per round: each round is one join, one aggregation and a
-    checkpoint, and convergence (no value moved by more than ``tol`` times 1/N in
-    the last round) is tested every ``check_every`` rounds.
+    Each round is one join and one aggregation, checkpointed; one small aggregate of
+    the new ranks gives both the largest change and the dangling mass for the next
+    round.  Iteration stops when no rank moved by more than ``tol`` times the mean
+    rank 1/N; ranks sum to 1.
     """
     vertices = _checkpoint(vertices.select("id"))
     n = vertices.count()
     out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
     weighted = _checkpoint(edges.join(out_deg, "src").select(
-        "src", "dst", (damping / F.col("deg")).alias("w")))
-    teleport = (1.0 - damping) / n
-    x = _checkpoint(vertices.select("id", F.lit(1.0 / n).alias("x"), F.lit(0.0).alias("prev")))
-    for done in range(1, max_rounds + 1):
-        pushed = weighted.join(x.select(F.col("id").alias("src"), "x"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("w")).alias("c"))
-        x = _checkpoint(x.join(pushed, "id", "left").select(
-            "id", (F.lit(teleport) + F.coalesce("c", F.lit(0.0))).alias("x"),
-            F.col("x").alias("prev")))
-        if done % check_every == 0:
-            delta = x.agg(F.max(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
-            if delta < tol / n:
-                break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("id").alias("user_id"), (F.col("x") / F.lit(total)).alias("rank"))
+        "src", "dst", (1.0 / F.col("deg")).alias("w")))
+    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ranks = _checkpoint(vertices.join(has_out, "id", "left").select(
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+        F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
+            F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        base = (1.0 - damping) / n + damping * dangling / n
+        new = _checkpoint(ranks.join(contrib, "id", "left").select(
+            "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old")))
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        ranks = new.select("id", "has_out", "rank")
+        dangling = stats["dangling"] or 0.0
+        if (stats["delta"] or 0.0) < tol / n:
+            break
+    return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

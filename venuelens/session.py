@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -83,13 +82,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` to the shared checkpoint folder and return the copy.
 
-    The frame is persisted while the checkpoint is written, so its plan runs once
-    rather than once for the count and again for the files; the cache is released
-    as soon as the copy is durable.  The returned frame has no lineage before it.
+    The eager checkpoint runs the plan once and writes it to the shared folder; the
+    returned frame has no lineage before it, so a lost executor only recomputes
+    from this copy.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
