@@ -190,3 +190,16 @@ def test_sql_form_of_checkin_report_matches(spark, tables):
     for grain in ("daily", "weekly", "monthly"):
         assert rows(reports.checkin_report_sql(spark, business, checkin, means, grain)) == rows(
             reports.checkin_report(business, checkin, means, grain))
+
+
+def test_optional_rules(spark, feed_folder, tables):
+    feeds = FeedSet(spark, feed_folder, fmt="json")
+    anchored = ingest.clean_businesses(feeds.businesses, fill_value="", anchored_unquote=True)
+    got = {r.business_id: (r.Alcohol, r.address) for r in anchored.collect()}
+    assert got["b3"] == ("menu", "3 Oak St") and got["b2"] == ("", "")
+    edges = ingest.friend_edges(feeds.members, exclude=("None", ""))
+    assert rows(edges) == normalise([("u1", "u2"), ("u1", "u3"), ("u1", "u2")])
+    business, review, checkin = tables["business"], tables["review"], tables["checkin"]
+    kept = reports.checkin_report(business, checkin, reports.average_stars(review), "monthly",
+                                  how="left")
+    assert ("2020-06", "b3") in {(r.month, r.business_id) for r in kept.collect()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import trim_spaces, unquote_everywhere
+from venuelens.functions.text import trim_spaces, unquote_enclosing, unquote_everywhere
 from venuelens.operators.reshape import (explode_delimited, expand_dict_columns,
                                          fill_strings, flatten_struct)
 from venuelens.schemas import (ATTRIBUTE_FIELDS, EXPANDED_DICT_KEYS, QUOTED_ENUM_ATTRIBUTES,
@@ -40,7 +40,8 @@ def clean_tips(tip_lines: DataFrame) -> DataFrame:
     )
 
 
-def _business_fields(businesses: DataFrame) -> DataFrame:
+def _business_fields(businesses: DataFrame, fill_value: str = "0",
+                     anchored_unquote: bool = False) -> DataFrame:
     """Trimmed identity fields, 39 attributes and 7 hours, with null strings as '0'.
 
     Quoted enums are unquoted.  The fill comes before the dict attributes are parsed,
@@ -54,16 +55,23 @@ def _business_fields(businesses: DataFrame) -> DataFrame:
     attributes = []
     for field, column in zip(ATTRIBUTE_FIELDS, flatten_struct("attributes", ATTRIBUTE_FIELDS)):
         if field in QUOTED_ENUM_ATTRIBUTES:
-            column = unquote_everywhere(column).alias(field)
+            unquote = unquote_enclosing if anchored_unquote else unquote_everywhere
+            column = unquote(column).alias(field)
         attributes.append(column)
     hours = flatten_struct("hours", WEEKDAYS, prefix="hours_")
-    return fill_strings(businesses.select(*identity, *scalars, *attributes, *hours), "0")
+    return fill_strings(businesses.select(*identity, *scalars, *attributes, *hours), fill_value)
 
 
-def clean_businesses(businesses: DataFrame) -> DataFrame:
+def clean_businesses(businesses: DataFrame, fill_value: str = "0",
+                     anchored_unquote: bool = False) -> DataFrame:
     """The 75-column business table: 12 business fields, 36 plain attributes,
-    7 opening-hours columns and 20 flags expanded from three dict attributes."""
-    return expand_dict_columns(_business_fields(businesses), EXPANDED_DICT_KEYS)
+    7 opening-hours columns and 20 flags expanded from three dict attributes.
+
+    ``fill_value`` replaces null strings; ``anchored_unquote`` strips only quotes that
+    enclose a whole enum value (so ``'menu'`` stays ``menu``).
+    """
+    fields = _business_fields(businesses, fill_value, anchored_unquote)
+    return expand_dict_columns(fields, EXPANDED_DICT_KEYS)
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
@@ -122,10 +130,15 @@ def clean_members(members: DataFrame) -> DataFrame:
                             else F.col(c) for c in MEMBER_COLUMNS])
 
 
-def friend_edges(members: DataFrame) -> DataFrame:
-    """One directed (user_id, friends) edge per listed friend, as listed."""
+def friend_edges(members: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """One directed (user_id, friends) edge per listed friend, as listed.
+
+    Items in ``exclude`` (for example ``("None", "")``) are dropped; by default
+    every item becomes an edge.
+    """
     trimmed = members.select(trim_spaces("user_id").alias("user_id"), "friends")
-    return explode_delimited(trimmed, "friends", ",", keep=["user_id"])
+    edges = explode_delimited(trimmed, "friends", ",", keep=["user_id"])
+    return edges.where(~F.col("friends").isin(*exclude)) if exclude else edges
 
 
 def cleaned_tables(feeds: FeedSet) -> dict[str, DataFrame]:

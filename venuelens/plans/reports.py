@@ -75,16 +75,17 @@ def checkin_counts(checkin: DataFrame, grain: str) -> DataFrame:
 
 
 def checkin_report(business: DataFrame, checkin: DataFrame, stars_avg: DataFrame,
-                   grain: str) -> DataFrame:
+                   grain: str, how: str = "inner") -> DataFrame:
     """Check-ins per business and period with name, city, address, listed stars and
     the all-time rounded review mean.  Businesses missing from either the business
-    table or the review means give no row; a business listed k times gives k rows."""
+    table or the review means give no row; a business listed k times gives k rows.
+    ``how="left"`` keeps check-ins of businesses missing from either side."""
     name, _ = GRAINS[grain]
     attrs = business.select("business_id", "name", "city", "address", "stars")
     means = stars_avg.select("business_id", "avg_stars")
     return (checkin_counts(checkin, grain)
-            .join(attrs, "business_id", "inner")
-            .join(means, "business_id", "inner")
+            .join(attrs, "business_id", how)
+            .join(means, "business_id", how)
             .select(name, "business_id", "count", "name", "city", "address", "stars",
                     "avg_stars"))
 

@@ -20,12 +20,15 @@ def feed_path(folder: str, feed: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{feed}.{fmt}"
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet",
+              mode: str = "PERMISSIVE", infer_schema: bool = False) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    ``fmt='json'`` reads line-delimited JSON in permissive mode; for ``tip_lines``
-    the JSON file's raw lines are kept as text with their line numbers, so that the
-    tip parser applies the same rules to both formats.
+    ``fmt='json'`` reads line-delimited JSON (``mode`` is the JSON reader's
+    PERMISSIVE, DROPMALFORMED or FAILFAST; ``infer_schema`` infers the schema with
+    an extra pass instead of declaring it); for ``tip_lines`` the JSON file's raw
+    lines are kept as text with their line numbers, so that the tip parser applies
+    the same rules to both formats.
     """
     if fmt == "parquet":
         return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(folder, feed, fmt))
@@ -35,7 +38,10 @@ def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet")
             return (spark.read.text(path)
                     .select((F.monotonically_increasing_id()).alias("line_no"),
                             F.col("value").alias("line")))
-        return spark.read.schema(FEED_SCHEMAS[feed]).option("mode", "PERMISSIVE").json(path)
+        reader = spark.read.option("mode", mode)
+        if not infer_schema:
+            reader = reader.schema(FEED_SCHEMAS[feed])
+        return reader.json(path)
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
@@ -54,13 +60,6 @@ def parse_tip_lines(tip_lines: DataFrame) -> DataFrame:
     )
 
 
-def is_complete_json_object(line_col) -> F.Column:
-    """True when a line is one complete JSON object (used to quarantine bad lines)."""
-    return F.coalesce(F.try_parse_json(line_col).isNotNull()
-                      & (F.schema_of_variant(F.try_parse_json(line_col)).startswith("OBJECT")),
-                      F.lit(False))
-
-
 class FeedSet:
     """The five feeds of one delivery, read lazily with declared schemas."""
 
