@@ -95,7 +95,8 @@ def top_businesses_per_city(businesses: DataFrame, reviews: DataFrame, k: int =
                     .select("state", "city", "business_id",
                             F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews")))
     top = top_k_per_group(ranked_input, ["state", "city"],
-                          [F.col("reviews").desc(), F.col("business_id").asc()], k)
+                          [F.col("reviews").desc(), F.col("business_id").asc()], k,
+                          spread_col="business_id")
     return top.select("state", "city", F.col("rank").cast("int").alias("rank"), "business_id",
                       "reviews")
 
