@@ -27,14 +27,15 @@ def review_counts(business: DataFrame, review: DataFrame) -> DataFrame:
     """Review rows per business with its name and open flag.
 
     Every review row counts (repeats and null review ids too); the feed's listed
-    review_count is not used.  Closed businesses first, then most reviewed, then id.
+    review_count is not used.  Closed businesses first, then most reviewed, then id
+    (then name, so a business listed under two names is ordered the same every run).
     """
     counts = review.groupBy("business_id").agg(F.count("*").alias("review_count"))
     named = business.select("business_id", F.col("name").alias("business_name"), "is_open")
     return (counts.join(named, "business_id", "inner")
             .select("business_id", "review_count", "business_name", "is_open")
             .orderBy(F.col("is_open").asc_nulls_first(), F.col("review_count").desc(),
-                     F.col("business_id").asc()))
+                     F.col("business_id").asc(), F.col("business_name").asc_nulls_first()))
 
 
 def review_word_counts(business: DataFrame, review: DataFrame) -> DataFrame:
