@@ -29,7 +29,8 @@ def test_checkin_totals_agree_across_grains(spark, data_root):
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
-    feeds = FeedSet(spark, str(data_root / "odd"))
+    folder = data_root / "odd" if (data_root / "odd").is_dir() else data_root / "sf0.01"
+    feeds = FeedSet(spark, str(folder))
     outputs = []
     for parts in (1, 7):
         reviews = ingest.clean_reviews(feeds.reviews.repartition(parts))

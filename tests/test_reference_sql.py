@@ -13,6 +13,8 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_reference_sql(spark, data_root, name, folder):
+    if not (data_root / folder).is_dir():
+        pytest.skip(f"no {folder} tables under the test data folder")
     path = str(data_root / folder)
     got = getattr(jobs, name)(spark, path).collect()
     assert_same_bag(got, duckdb_rows(reference_sql(name), path))
