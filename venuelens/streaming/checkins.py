@@ -12,7 +12,7 @@ from venuelens.streaming.sinks import (read_changelog, read_feed_stream, run_unt
 
 
 def daily_checkin_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 500) -> DataFrame:
     """Check-ins per business and valid day, kept current as check-in records arrive."""
     events = checkin_events(read_feed_stream(spark, source, "checkins", max_files_per_trigger))
     daily = events.select("business_id", day_text("date").alias("day")).where(

@@ -20,7 +20,7 @@ CLEAN_REVIEW_COLUMNS = ["business_id", "cool", "date", "funny", "review_id", "st
 
 
 def ingest_reviews(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = 500) -> DataFrame:
     """Append cleaned review rows to ``table`` until the source is caught up."""
     stream = clean_reviews(read_feed_stream(spark, source, "reviews", max_files_per_trigger))
     run_until_caught_up(append_to_table(stream, table, checkpoint))
@@ -28,7 +28,7 @@ def ingest_reviews(spark: SparkSession, source: str, table: str, checkpoint: str
 
 
 def dedup_review_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = 500) -> DataFrame:
     """Append each distinct cleaned review row once, dropping re-delivered copies.
 
     Rows are compared on all nine columns with nulls equal.  The dedup state is
@@ -43,7 +43,7 @@ def dedup_review_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def running_review_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 500) -> DataFrame:
     """Running reviews and distinct review ids per business id.
 
     Two update-mode queries share the source: one counts rows per business, the other
@@ -74,7 +74,7 @@ WEEK_OFFSET = "4 days"
 
 def weekly_review_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                          lateness: str = "1200 days",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 500) -> DataFrame:
     """Reviews per business in Monday-to-Sunday event-time weeks.
 
     The watermark trails the latest review date by ``lateness``, so rows arriving

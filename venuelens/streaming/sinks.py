@@ -26,8 +26,12 @@ def feed_source_glob(folder: str, feed: str) -> str:
 
 
 def read_feed_stream(spark: SparkSession, path: str, feed: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the feed's rows, read with its declared schema."""
+                     max_files_per_trigger: int | None = 500) -> DataFrame:
+    """A stream of the feed's rows, read with its declared schema.
+
+    A backlog is consumed in micro-batches of at most ``max_files_per_trigger``
+    files, so restarting on a large backlog never plans one unbounded batch.
+    """
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

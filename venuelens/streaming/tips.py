@@ -38,7 +38,7 @@ def split_tip_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_tips_with_quarantine(spark: SparkSession, source: str, tips_table: str,
                                 quarantine_table: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None
+                                max_files_per_trigger: int | None = 500
                                 ) -> tuple[DataFrame, DataFrame]:
     """Stream tip lines into a clean tip table and a quarantine table."""
     def write(batch: DataFrame, batch_id: int) -> None:
