@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, parallelism: int = 4) -> None:
+def write_tables(tables: dict[str, DataFrame], folder: str, parallelism: int = 16) -> None:
     """Write independent tables as concurrent Spark jobs.
 
     Each table is its own job; submitting them from several driver threads lets the
