@@ -33,7 +33,7 @@ def parse_flags(json_text: ColumnOrName, keys: list[str]) -> Column:
 
 
 # A Python-style dict with quoted (optionally u-prefixed) keys and True/False/None values.
-_DICT_SHAPE = r"^\{\s*(u?'[^']*'\s*:\s*(True|False|None)\s*(,\s*u?'[^']*'\s*:\s*(True|False|None)\s*)*)?\}$"
+_DICT_SHAPE = r"^\{\s*(u?'[^']*'\s*:\s*(True|False|None)\s*(,\s*u?'[^']*'\s*:\s*(True|False|None)\s*)*)?\}\z"
 
 
 def dict_entries(c: ColumnOrName) -> Column:
@@ -49,7 +49,7 @@ def dict_entries(c: ColumnOrName) -> Column:
         pairs,
         lambda p: F.struct(
             F.regexp_extract(p, r"^u?'([^']*)'", 1).alias("key"),
-            F.nullif(F.regexp_extract(p, r"(True|False|None)$", 1), F.lit("None")).alias("flag"),
+            F.nullif(F.regexp_extract(p, r"(True|False|None)\z", 1), F.lit("None")).alias("flag"),
         ),
     )
     return F.when(text.rlike(_DICT_SHAPE), entries).otherwise(

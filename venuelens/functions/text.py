@@ -23,7 +23,7 @@ def trim_spaces(c: ColumnOrName) -> Column:
 
 def trim_blank(c: ColumnOrName) -> Column:
     """Strip outer spaces and tabs (and other ASCII white space)."""
-    return F.regexp_replace(_col(c), r"^[\s]+|[\s]+$", "")
+    return F.regexp_replace(_col(c), r"^[\s]+|[\s]+\z", "")
 
 
 def unquote_everywhere(c: ColumnOrName) -> Column:
@@ -37,7 +37,7 @@ def unquote_everywhere(c: ColumnOrName) -> Column:
 
 def unquote_enclosing(c: ColumnOrName) -> Column:
     """Remove quoting only where it encloses the whole text (``'menu'`` gives ``menu``)."""
-    return F.regexp_replace(_col(c), r"(?s)^u?'(.*)'$", "$1")
+    return F.regexp_replace(_col(c), r"(?s)^u?'(.*)'\z", "$1")
 
 
 def split_items(c: ColumnOrName, separator: str = ",") -> Column:
@@ -68,7 +68,7 @@ def word_tokens(c: ColumnOrName) -> Column:
     cls = "[" + "".join("\\" + ch for ch in EDGE_PUNCTUATION) + "]+"
     stripped = F.transform(
         space_tokens(F.lower(_col(c))),
-        lambda t: F.regexp_replace(t, f"^{cls}|{cls}$", ""),
+        lambda t: F.regexp_replace(t, f"^{cls}|{cls}\\z", ""),
     )
     return F.filter(stripped, lambda t: t != F.lit(""))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.text import ColumnOrName, _col
 
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
-_FULL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_FULL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _real_date(text: Column) -> Column:

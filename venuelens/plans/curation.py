@@ -121,7 +121,7 @@ def dict_attribute_flags(businesses: DataFrame) -> DataFrame:
     return rows.select("business_id", "attribute", F.inline("entries"))
 
 
-_HOURS = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
+_HOURS = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})\z"
 
 
 def business_hours_parsed(businesses: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def elite_years(members: DataFrame) -> DataFrame:
     repaired = F.regexp_replace(text, r"(^|,)20,20(?=,|$)", "$12020")
     years = members.select(trim_spaces("user_id").alias("user_id"),
                            F.explode(F.split(repaired, ",")).alias("item"))
-    valid = years.where(F.col("item").rlike(r"^\d{4}$")).select(
+    valid = years.where(F.col("item").rlike(r"^\d{4}\z")).select(
         "user_id", F.col("item").try_cast("int").alias("year"))
     valid = valid.where(F.col("year").between(2004, 2030)).distinct()
     return valid.groupBy("year").agg(F.count("*").alias("elite_members"))
