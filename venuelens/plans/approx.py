@@ -23,9 +23,13 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("user_id", rsd).alias("reviewers"))
 
 
-def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Review count and approximate median and 90th percentile of text length
-    (characters) per business."""
+    (characters) per business.
+
+    ``accuracy`` 1000 bounds the rank error at 0.1% of a business's reviews, well
+    inside a 1% tolerance, with a tenth of the summary size of the default.
+    """
     lengths = reviews.where(F.col("text").isNotNull() & F.col("business_id").isNotNull()).select(
         "business_id", F.length("text").cast("long").alias("n_chars"))
     q = F.percentile_approx("n_chars", [0.5, 0.9], accuracy)

@@ -1,8 +1,10 @@
 """Validation of raw deliveries before the reports run.
 
 For each feed, every rule is a conditional count inside one aggregation over the
-feed, plus one distinct-row count for repeats; the per-feed rows are unpivoted
-into (feed, rule, bad_rows, total_rows).  Orphan checks use a semi-join flag
+feed, plus one distinct-row count for repeats.  Rows are compared through a
+SHA-256 digest of their JSON form (which names every non-null field), so the
+repeat count shuffles 32 bytes per row rather than whole rows with their texts.
+The per-feed rows are unpivoted into (feed, rule, bad_rows, total_rows).  Orphan checks use a semi-join flag
 against the distinct business ids, which are small next to the facts.
 """
 
@@ -40,7 +42,8 @@ def _feed_rows(feed: str, df: DataFrame, rules: dict[str, Column],
     """One (feed, rule, bad_rows, total_rows) row per rule, plus duplicate_row."""
     counts = df.agg(F.count("*").alias("total_rows"),
                     *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
-    distinct = df.select(*duplicate_of).distinct().agg(F.count("*").alias("distinct_rows"))
+    digest = F.sha2(F.to_json(F.struct(*duplicate_of)), 256).alias("row_digest")
+    distinct = df.select(digest).distinct().agg(F.count("*").alias("distinct_rows"))
     stacked = counts.unionByName(distinct, allowMissingColumns=True)
     both = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     names = list(rules) + ["duplicate_row"]
