@@ -87,29 +87,56 @@ def graph_vertices(members: DataFrame, edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Directed (u, v) rows for every undirected pair (a, b)."""
+    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to the smallest vertex of u's neighbourhood."""
+    adj = _both_ways(pairs)
+    low = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return adj.where(F.col("v") > F.col("u")).join(low, "u").select(
+        F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")).where(
+        F.col("a") != F.col("b")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    adj = _both_ways(pairs).where(F.col("v") < F.col("u"))
+    low = adj.groupBy("u").agg(F.min("v").alias("m"))
+    linked = adj.join(low, "u")
+    out = linked.select(F.col("v").alias("x"), "m").unionByName(
+        low.select(F.col("u").alias("x"), "m"))
+    return out.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
+        F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
-    """Component of each vertex: the smallest vertex id reachable, by min-label
-    propagation along undirected edges until no label changes."""
-    und = undirected_edges(edges)
-    both = und.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        und.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    both = _checkpoint(both)
-    labels = _checkpoint(vertices.select(F.col("id"), F.col("id").alias("label")))
+                         max_rounds: int = 100) -> DataFrame:
+    """Component of each vertex: the smallest vertex id in its connected component.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) rewire the
+    undirected edges until every component is a star around its smallest vertex,
+    in O(log^2 n) rounds whatever the diameter.  Each round is one min-aggregation
+    and one join, checkpointed; the loop ends when a round changes no edge.
+    """
+    pairs = _checkpoint(undirected_edges(edges))
+    size = pairs.count()
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "u"), "u").groupBy(
-            F.col("v").alias("id")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        updated = _checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
+        rewired = _checkpoint(_small_star(_large_star(pairs)))
+        new_size = rewired.count()
+        unchanged = new_size == size and rewired.exceptAll(pairs).limit(1).count() == 0
+        pairs, size = rewired, new_size
+        if unchanged:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("user_id"),
-                                              F.col("label").alias("component"), "component_size")
+    centre = _both_ways(pairs).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
+    labels = vertices.select("id").join(centre, "id", "left").select(
+        "id", F.least("id", F.coalesce("m", "id")).alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("id").alias("user_id"), "component",
+                                                  "component_size")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
