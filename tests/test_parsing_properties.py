@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from venuelens.functions.dicts import dict_entries
 from venuelens.functions.text import space_tokens, split_items, word_tokens
-from venuelens.plans.curation import business_hours_parsed
+from venuelens.plans.curation import business_hours_parsed, elite_years
 from venuelens.plans.ingest import clean_tips
 from venuelens.schemas import WEEKDAYS
 
@@ -143,3 +143,33 @@ def test_hours_parse_like_python(spark, texts):
                 o, c = 60 * h1 + m1, 60 * h2 + m2
                 want.add(("b1", day, o, c, c <= o))
     assert got == sorted(want)
+
+
+def python_elite_years(text):
+    """Years 2004-2030 of a packed elite list; '20,20' is read as 2020."""
+    items = re.sub(r"\s+", "", text).split(",")
+    out, i = [], 0
+    while i < len(items):
+        if items[i] == "20" and i + 1 < len(items) and items[i + 1] == "20":
+            out.append("2020")
+            i += 2
+        else:
+            out.append(items[i])
+            i += 1
+    return {int(x) for x in out if re.fullmatch(r"\d{4}", x) and 2004 <= int(x) <= 2030}
+
+
+elite_items = st.sampled_from(["2019", "20", "2020", " 2018", "1999", "2031", "", "x", "20 "])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(elite_items, max_size=6).map(",".join), min_size=10, max_size=40))
+def test_elite_years_match_python(spark, lists):
+    members = spark.createDataFrame([(f"u{i}", text) for i, text in enumerate(lists)],
+                                    "user_id string, elite string")
+    got = {r.year: r.elite_members for r in elite_years(members).collect()}
+    want = {}
+    for text in lists:
+        for year in python_elite_years(text):
+            want[year] = want.get(year, 0) + 1
+    assert got == want
