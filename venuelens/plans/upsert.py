@@ -9,6 +9,7 @@ delivery, or rerunning a merge that stopped part-way, leaves the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,12 @@ def _bucket(col: str, buckets: int):
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path`` (reads only metadata)."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
 
