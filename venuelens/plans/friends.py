@@ -10,7 +10,7 @@ neighbourhood into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import trim_spaces
@@ -124,9 +124,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     """
     pairs = _checkpoint(undirected_edges(edges))
     size = pairs.count()
-    for _ in range(max_rounds):
-        rewired = _checkpoint(_small_star(_large_star(pairs)))
-        new_size = rewired.count()
+    for round_no in range(max_rounds):
+        observed = Observation(f"star_round_{round_no}")
+        rewired = _checkpoint(_small_star(_large_star(pairs)).observe(
+            observed, F.count(F.lit(1)).alias("edges")))
+        new_size = observed.get["edges"]
         unchanged = new_size == size and rewired.exceptAll(pairs).limit(1).count() == 0
         pairs, size = rewired, new_size
         if unchanged:
@@ -143,9 +145,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
-    Each round is one join and one aggregation, checkpointed; one small aggregate of
-    the new ranks gives both the largest change and the dangling mass for the next
-    round.  Iteration stops when no rank moved by more than ``tol`` times the mean
+    Each round is one join and one aggregation, checkpointed; the largest change
+    and the dangling mass for the next round are observed while the checkpoint is
+    written, so a round is a single Spark job.  Iteration stops when no rank moved by more than ``tol`` times the mean
     rank 1/N; ranks sum to 1.
     """
     vertices = _checkpoint(vertices.select("id"))
@@ -158,15 +160,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = _checkpoint(ranks.join(contrib, "id", "left").select(
+        new = ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old")))
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+            F.col("rank").alias("old"))
+        observed = Observation(f"pagerank_round_{round_no}")
+        new = _checkpoint(new.observe(
+            observed, F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")))
+        stats = observed.get
         ranks = new.select("id", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol / n:
