@@ -10,6 +10,8 @@ neighbourhood into one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     pairs = _checkpoint(undirected_edges(edges))
     size = pairs.count()
     for round_no in range(max_rounds):
-        observed = Observation(f"star_round_{round_no}")
+        observed = Observation(f"star_{round_no}_{uuid.uuid4().hex}")
         rewired = _checkpoint(_small_star(_large_star(pairs)).observe(
             observed, F.count(F.lit(1)).alias("edges")))
         new_size = observed.get["edges"]
@@ -167,7 +169,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         new = ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"))
-        observed = Observation(f"pagerank_round_{round_no}")
+        observed = Observation(f"pagerank_{round_no}_{uuid.uuid4().hex}")
         new = _checkpoint(new.observe(
             observed, F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")))

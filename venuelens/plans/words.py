@@ -1,13 +1,16 @@
 """Word statistics over review texts.
 
-Token counts are reduced per (side, word) with map-side combining; the corpus
-totals the scores need are read from a checkpointed copy of those counts (one row
-per distinct word), so the review texts are tokenized only once.
+Token counts are reduced per (side, word) with map-side combining and
+checkpointed (one row per distinct word); the corpus totals the scores need are
+observed while that checkpoint is written, so the review texts are tokenized
+once and the counts are not scanned again for totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import lower_nonempty_tokens, word_tokens
@@ -52,10 +55,12 @@ def smoothed_log_odds(counts: DataFrame, first: str, second: str,
     are the side totals and V the number of distinct words.  Words with c + o below
     ``min_total`` are dropped after scoring.
     """
-    counts = _checkpointed(counts.select("word", F.col(first).cast("long").alias(first),
-                                         F.col(second).cast("long").alias(second)))
-    totals = counts.agg(F.sum(first).alias("C"), F.sum(second).alias("O"),
-                        F.count("*").alias("V")).first()
+    observed = Observation(f"totals_{first}_{second}_{uuid.uuid4().hex}")
+    counts = _checkpointed(counts.select(
+        "word", F.col(first).cast("long").alias(first), F.col(second).cast("long").alias(second)
+    ).observe(observed, F.sum(first).alias("C"), F.sum(second).alias("O"),
+              F.count(F.lit(1)).alias("V")))
+    totals = observed.get
     c_total, o_total, vocab = (totals["C"] or 0), (totals["O"] or 0), totals["V"]
     c, o = F.col(first), F.col(second)
     score: Column = (F.log((c + 1) / F.lit(float(c_total + vocab)))
@@ -72,6 +77,8 @@ def heavy_hitter_words(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tokens = reviews.where(F.col("text").isNotNull()).select(
         F.explode(word_tokens("text")).alias("word"))
-    counts = _checkpointed(tokens.groupBy("word").agg(F.count("*").alias("word_count")))
-    total = counts.agg(F.sum("word_count").alias("n")).first()["n"] or 0
+    observed = Observation(f"token_total_{uuid.uuid4().hex}")
+    counts = _checkpointed(tokens.groupBy("word").agg(F.count("*").alias("word_count")).observe(
+        observed, F.sum("word_count").alias("n")))
+    total = observed.get["n"] or 0
     return counts.where(F.col("word_count") >= F.lit(share * total))
