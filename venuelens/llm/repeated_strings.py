@@ -27,7 +27,7 @@ from venuelens.llm.windows import RollingHash, lowest_places, mixed, within
 
 BLOCK = 16
 ANCHOR = 40
-BUFFER_BYTES = 8 << 20
+BUFFER_BYTES = 1 << 20
 STRETCHES_PER_BUCKET = 4000
 CROWDED = 2000
 SPANS = "key long, first long, last long"
@@ -173,7 +173,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has key and text (binary).  Rows with equal keys must have equal texts.
     """
     cut = stored(stretches(texts, length), "stretches")
-    names = cut.groupBy("name").agg(F.count("*").alias("c")).where("c > 1").select("name")
+    names = stored(cut.groupBy("name").agg(F.count("*").alias("c")).where("c > 1").select("name"),
+                   "shared-anchors")
     shared = stored(cut.join(names, "name"), "shared-stretches")
     wholes = shared.groupBy("name", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "anchor")).alias("one"))
