@@ -37,7 +37,7 @@ def test_near_copies_are_linked(make_docs):
 def test_bands_reach_the_recall():
     for recall in (0.9, 0.98, 0.999):
         bands = bands_for(0.8, recall)
-        assert 1 - (1 - 0.8 ** 2) ** bands >= recall > 1 - (1 - 0.8 ** 2) ** (bands - 1)
+        assert 1 - (1 - 0.8) ** bands >= recall > 1 - (1 - 0.8) ** (bands - 1)
 
 
 def test_odd_rows(make_docs, odd_rows):

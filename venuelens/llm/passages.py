@@ -26,9 +26,13 @@ SHINGLE = 5
 PARAGRAPHS = "key long, first int, content long, bands array<long>"
 
 
-def bands_for(similarity: float, recall: float, rows: int = 2) -> int:
+def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
     """Fewest bands of ``rows`` MinHash values that join at least ``recall`` of the pairs
-    with that Jaccard similarity."""
+    with that Jaccard similarity.
+
+    One row a band is enough here: copies that are cut alike start with the same shingle,
+    which is part of every band and keeps unrelated paragraphs apart.
+    """
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
@@ -46,7 +50,7 @@ def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
     """Paragraphs of ``docs`` (key, text): first word, hash of the words, MinHash bands."""
     steps = np.arange(PASSAGE - SHINGLE + 1)
-    salts = mixed(np.arange(1, 2 * bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    salts = mixed(np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,7 +63,7 @@ def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
                 own = np.searchsorted(ends, first, side="right")
                 held = shingles[first[:, None] + steps]
                 lows = np.stack([mixed(held ^ s).min(axis=1) for s in salts], axis=1)
-                keys = mixed(lows[:, ::2] + mixed(lows[:, 1::2]))
+                keys = mixed(lows + mixed(held[:, :1] ^ salts))
                 yield pd.DataFrame({
                     "key": part["key"].to_numpy()[own], "first": (first - starts[own]).astype("int32"),
                     "content": rolling.of(first, first + PASSAGE).view(np.int64),
@@ -112,9 +116,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         F.first("bands").alias("bands")), "different-paragraphs")
     links = stored(_similar(kinds, rows.select("key", "text"), similarity), "paragraph-links")
     joined = linked_groups(links).select(F.col("id").alias("content"), F.col("group").alias("joined"))
-    groups = kinds.select("content", "n").join(joined, "content", "left").where(
+    groups = stored(kinds.select("content", "n").join(joined, "content", "left").where(
         "n > 1 or joined is not null").select(
-        "content", F.coalesce("joined", "content").alias("group"))
+        "content", F.coalesce("joined", "content").alias("group")), "paragraph-groups")
 
     found = stored(cut.select("key", "first", "content").join(groups, "content").join(
         rows.select("key", "doc_id"), "key").select("doc_id", "key", "first", "group"), "repeats")
@@ -147,8 +151,5 @@ def _similar(kinds: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     held = stored(_held_shingles(texts.join(places, "key").dropDuplicates(["key"])), "shingles")
     both = pairs.join(held.select(F.col("content").alias("a"), F.col("shingles").alias("sa")), "a").join(
         held.select(F.col("content").alias("b"), F.col("shingles").alias("sb")), "b")
-    # Paragraphs that start one word apart in a text are nearly alike, but no copies.
-    n = PASSAGE - SHINGLE
-    apart = (F.slice("sa", 2, n) != F.slice("sb", 1, n)) & (F.slice("sb", 2, n) != F.slice("sa", 1, n))
-    alike = F.size(F.array_intersect("sa", "sb")) >= similarity * F.size(F.array_union("sa", "sb"))
-    return both.where(apart & alike).select("a", "b")
+    return both.where(F.size(F.array_intersect("sa", "sb"))
+                      >= similarity * F.size(F.array_union("sa", "sb"))).select("a", "b")
