@@ -85,7 +85,8 @@ def fingerprint_matches(windows: DataFrame, items: DataFrame) -> DataFrame:
     first = F.coalesce(*[F.when(F.bit_count(x.bitwiseXOR(y)) <= BLOCK_RADIUS, F.lit(k))
                          for k, (x, y) in enumerate(zip(_blocks(F.col("window_print")),
                                                         _blocks(F.col("item_print"))))])
-    return probes.join(keyed, ["block", "value"]).where(
+    # Thousands of rows an item, which the planner can't foresee: never broadcast.
+    return probes.join(keyed.hint("merge"), ["block", "value"]).where(
         (apart <= RADIUS) & (F.col("block") == first)).drop("block", "value")
 
 
@@ -125,7 +126,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words_per_shin
         F.slice("doc", F.col("w.start") + 1, F.col("w.length")).alias("window"))
     windows = stored(windows.withColumn("window_print", simhash_of(F.col("window"))),
                      "benchmark-prints")
-    near = fingerprint_matches(windows, items.withColumn("item_print", simhash_of(F.col("item"))))
+    items = stored(items.withColumn("item_print", simhash_of(F.col("item"))), "benchmark-items")
+    near = fingerprint_matches(windows, items.select("item_print").distinct()).join(
+        items, "item_print")
     scored = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"))).alias("best")
     return scored.where(F.col("similarity") >= least_similarity).groupBy(
