@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,15 +42,22 @@ class WordTokenizer:
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known, new = {}, set().union(*words)
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        known = self.known
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        new = list(set().union(*words) - self.known.keys())
+        found = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(
+            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        # Frequent words come early, so a full memory keeps what it has.
+        if len(self.known) < CACHE_WORDS:
+            self.known |= found
+            found = self.known
+        else:
+            found = {w: found[w] if w in found else self.known[w] for w in set().union(*words)}
+        return [b"".join([found[w] for w in ws]) for ws in words]
+
+
+@lru_cache(1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return WordTokenizer(definition)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
@@ -67,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     step, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(shared.value)
+        words = _tokenizer(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
