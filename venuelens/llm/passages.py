@@ -23,7 +23,7 @@ from venuelens.llm.windows import RollingHash, lowest_places, mixed, within
 PASSAGE = 16
 REACH = 35
 SHINGLE = 5
-PARAGRAPHS = "key long, first int, content long, bands array<long>"
+PARAGRAPHS = "key long, first int, content long, sketch int, bands array<long>"
 
 
 def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
@@ -48,7 +48,11 @@ def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """Paragraphs of ``docs`` (key, text): first word, hash of the words, MinHash bands."""
+    """Paragraphs of ``docs`` (key, text): first word, hash of the words, MinHash bands.
+
+    ``sketch`` has a bit for each shingle, so each shingle that only one of two paragraphs
+    has changes one bit at most.
+    """
     steps = np.arange(PASSAGE - SHINGLE + 1)
     salts = mixed(np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -67,7 +71,8 @@ def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
                 yield pd.DataFrame({
                     "key": part["key"].to_numpy()[own], "first": (first - starts[own]).astype("int32"),
                     "content": rolling.of(first, first + PASSAGE).view(np.int64),
-                    "bands": list(keys.view(np.int64))})
+                    "sketch": np.bitwise_or.reduce(np.int32(1) << (held % np.uint64(31)).astype(
+                        np.int32), axis=1), "bands": list(keys.view(np.int64))})
 
     return docs.mapInPandas(cut, PARAGRAPHS)
 
@@ -113,7 +118,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     cut = stored(paragraphs(rows.select("key", "text"), bands_for(similarity, recall)), "paragraphs")
     kinds = stored(cut.groupBy("content").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one"),
-        F.first("bands").alias("bands")), "different-paragraphs")
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "different-paragraphs")
     links = stored(_similar(kinds, rows.select("key", "text"), similarity), "paragraph-links")
     joined = linked_groups(links).select(F.col("id").alias("content"), F.col("group").alias("joined"))
     groups = stored(kinds.select("content", "n").join(joined, "content", "left").where(
@@ -138,12 +143,16 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
 def _similar(kinds: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b), a < b, of different paragraphs with at least that Jaccard similarity."""
-    keyed = kinds.select("content", F.explode("bands").alias("value"))
+    keyed = kinds.select("content", "sketch", F.explode("bands").alias("value"))
     crowd = keyed.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     shared = stored(keyed.join(crowd, "value"), "shared-bands")
-    pairs = stored(shared.withColumnRenamed("content", "a").join(
-        shared.withColumnRenamed("content", "b"), "value").where("a < b").select("a", "b").distinct(),
-        "paragraph-pairs")
+    left = shared.select("value", F.col("content").alias("a"), F.col("sketch").alias("ta"))
+    right = shared.select("value", F.col("content").alias("b"), F.col("sketch").alias("tb"))
+    # Sets of n shingles this similar differ in no more than this many.
+    differ = int((1 - similarity) / (1 + similarity) * 2 * (PASSAGE - SHINGLE + 1) + 1e-9)
+    near = F.bit_count(F.col("ta").bitwiseXOR(F.col("tb"))) <= differ
+    pairs = stored(left.join(right, "value").where((F.col("a") < F.col("b")) & near).select(
+        "a", "b").distinct(), "paragraph-pairs")
     wanted = pairs.select(F.col("a").alias("content")).unionByName(
         pairs.select(F.col("b").alias("content"))).distinct()
     places = kinds.select("content", "one.*").join(wanted, "content").groupBy("key").agg(
