@@ -50,5 +50,6 @@ def test_odd_rows(spark):
     assert main_text(make(spark, [])).collect() == []
 
 
-def test_site_names():
-    assert site_of("HTTPS://user@WWW.Example.org:443/a?b") == "example.org" and site_of(None) == ""
+def test_site_names(spark):
+    urls = spark.createDataFrame([("HTTPS://user@WWW.Example.org:443/a?b",), (None,), ("a.example/x@y",)], "url string")
+    assert [r[0] for r in urls.select(site_of("url")).collect()] == ["example.org", "", "a.example"]

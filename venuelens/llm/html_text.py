@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -44,16 +44,14 @@ FRAME_WORDS = frozenset(
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "popup promo promoted related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
-BLOCKS = ("page_id long, url string, site string, page long, "
-          "blocks array<struct<path:string,content:long,text:string,frame:boolean>>, "
+STYLES = ("page long, blocks array<struct<path:string,content:long>>, "
           "elements array<struct<path:string,make:long>>")
 
 
-def site_of(url: str | None) -> str:
-    """Host name of a URL in lower case, without user, port or a leading www."""
-    host = re.sub(r"^[a-z][a-z0-9+.-]*://", "", (url or "").strip().lower())
-    host = re.split(r"[/?#]", host, maxsplit=1)[0].rpartition("@")[2]
-    return re.sub(r":\d*$", "", host).removeprefix("www.")
+def site_of(url: str) -> Column:
+    """Host name of a URL column in lower case, without user, port or a leading www."""
+    return F.regexp_extract(F.lower(F.trim(F.coalesce(url, F.lit("")))),
+                            r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)", 1)
 
 
 def _style(name: str, attributes: str) -> tuple[str, bool]:
@@ -134,25 +132,20 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
     return blocks, elements
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Site, blocks and elements of every row of ``pages`` (page_id, url, html).
+def page_styles(pages: DataFrame) -> DataFrame:
+    """Where every row of ``pages`` (url, html) shows what, by hashes; see `parse_page`.
 
     ``page`` is a hash of all the page's blocks, equal for copies of a page.
     """
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [parse_page(h) for h in batch["html"]]
-            yield pd.DataFrame({
-                "page_id": batch["page_id"].astype("Int64"), "url": batch["url"],
-                "site": [site_of(u) for u in batch["url"]],
-                "page": [_hash(" ".join(str(b[1]) for b in blocks)) for blocks, _ in found],
-                "blocks": [[dict(zip(("path", "content", "text", "frame"), b)) for b in blocks]
-                           for blocks, _ in found],
-                "elements": [[{"path": p, "make": m} for p, m in elements]
-                             for _, elements in found]})
-
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInPandas(
-        parse, BLOCKS)
+    @F.pandas_udf(STYLES)
+    def parse(sources: pd.Series) -> pd.DataFrame:
+        found = [parse_page(h) for h in sources]
+        return pd.DataFrame({
+            "page": [_hash(" ".join(str(b[1]) for b in blocks)) for blocks, _ in found],
+            "blocks": [[{"path": b[0], "content": b[1]} for b in blocks] for blocks, _ in found],
+            "elements": [[{"path": p, "make": m} for p, m in made] for _, made in found]})
+
+    return pages.select(site_of("url").alias("site"), parse("html").alias("p")).select("site", "p.*")
 
 
 def _spread(nodes: DataFrame, shown: str) -> DataFrame:
@@ -175,16 +168,16 @@ def _spread(nodes: DataFrame, shown: str) -> DataFrame:
         F.least((F.ln("all") - F.col("n_log_n") / F.col("all")) / size, F.lit(1.0)).alias("variety"))
 
 
-def branch_importance(parsed: DataFrame, content_share: float = 0.9) -> DataFrame:
+def branch_importance(styles: DataFrame, content_share: float = 0.9) -> DataFrame:
     """Importance, 0 to 1, of every branch of each site's style tree: site, path, importance.
 
     A branch counts ``content_share`` by the content below it (what recurs on many pages is
     unimportant) and the rest by how its make-up varies.  Copies of a page count once, and
     recurrence on few pages counts less: it may be chance.
     """
-    blocks = parsed.select("site", "page", F.explode("blocks").alias("b")).select(
+    blocks = styles.select("site", "page", F.explode("blocks").alias("b")).select(
         "site", "page", "b.path", "b.content")
-    elements = parsed.select("site", "page", F.explode("elements").alias("e")).select(
+    elements = styles.select("site", "page", F.explode("elements").alias("e")).select(
         "site", "page", "e.path", "e.make")
     sure = F.col("pages") / (F.col("pages") + F.lit(4.0))
     leaves = _spread(blocks, "content").select(
@@ -209,12 +202,22 @@ def main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     show.  Blocks are joined by line feeds.  Pages without a URL form one site; a null or
     empty html gives an empty text; repeated rows are kept.
     """
-    parsed = stored(parsed_pages(pages), "parsed-pages")
-    low = branch_importance(parsed).where(
+    styles = stored(page_styles(pages), "page-styles")
+    low = stored(branch_importance(styles).where(
         (F.col("importance") < least_importance) & (F.col("path") != "")).groupBy("site").agg(
-        F.collect_list("path").alias("low"))
-    text = F.filter("blocks", lambda b: ~b["frame"] & ~F.coalesce(F.exists(
-        "low", lambda p: F.startswith(F.concat(b["path"], F.lit("/")), F.concat(p, F.lit("/")))),
-        F.lit(False)))
-    return parsed.join(low, "site", "left").select(
-        "page_id", "url", F.array_join(F.transform(text, lambda b: b["text"]), "\n").alias("text"))
+        F.collect_list("path").alias("_low")), "unimportant-branches")
+
+    @F.pandas_udf("string")
+    def extract(sources: pd.Series, lows: pd.Series) -> pd.Series:
+        return pd.Series([_kept_text(h, () if p is None else p) for h, p in zip(sources, lows)],
+                         dtype=object)
+
+    return pages.select("page_id", "url", "html", site_of("url").alias("site")).join(
+        low, "site", "left").select("page_id", "url", extract("html", "_low").alias("text"))
+
+
+def _kept_text(source: str | None, low: Iterable[str]) -> str:
+    """A page's blocks outside its frame and outside the branches ``low``."""
+    under = tuple(f"{path}/" for path in low)
+    return "\n".join(text for path, _, text, frame in parse_page(source)[0]
+                     if not frame and not f"{path}/".startswith(under))
