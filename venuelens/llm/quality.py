@@ -89,18 +89,10 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
     top = int(grades.max()) if len(grades) else 0
     if top == 0:
         raise ValueError("ratings of at least two grades are needed")
-    row = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])
-    slot, value = (np.concatenate(x) for x in zip(*rows))
-    total, squares = (np.bincount(slot, x, DIMENSIONS) for x in (value, value ** 2))
-    spread = np.sqrt(np.maximum(squares - total ** 2 / len(rows), 0))
-    telling = np.zeros(DIMENSIONS, bool)
-    for k in range(top):
-        reached = grades > k
-        shared = np.bincount(slot, value * (reached[row] - reached.mean()), DIMENSIONS)
-        telling |= np.abs(shared) > MIN_DEVIATION * reached.std() * spread
-    telling = telling[slot]
-    row, value = row[telling], value[telling]
-    used, slot = np.unique(slot[telling], return_inverse=True)
+    kept = _telling_features(rows, grades, top)
+    row = np.repeat(np.arange(len(rows)), [int(kept[s].sum()) for s, _ in rows])
+    value = np.concatenate([v[kept[s]] for s, v in rows])
+    used, slot = np.unique(np.concatenate([s[kept[s]] for s, _ in rows]), return_inverse=True)
 
     # Parameters: weights, the first threshold, then logs of the steps between thresholds.
     p = np.zeros(len(used) + top)
@@ -129,6 +121,22 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
         [[0], np.cumsum(np.exp(p[len(used) + 1:]))]))
 
 
+def _telling_features(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
+                      top: int) -> np.ndarray:
+    """Mask of the features that go with reaching some grade, see `fit_ordinal`."""
+    reached = np.stack([grades > k for k in range(top)]).astype(float)
+    mean = reached.mean(axis=1)
+    total, squares = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    shared = np.zeros((top, DIMENSIONS))
+    for at, (slot, value) in enumerate(rows):
+        np.add.at(total, slot, value)
+        np.add.at(squares, slot, value.astype(float) ** 2)
+        for k in range(top):
+            np.add.at(shared[k], slot, value * (reached[k, at] - mean[k]))
+    spread = np.sqrt(np.maximum(squares - total ** 2 / len(rows), 0))
+    return (np.abs(shared) > MIN_DEVIATION * reached.std(axis=1)[:, None] * spread).any(axis=0)
+
+
 def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
     """Fit on at most ``max_rated`` rows of ``ratings`` (doc_id, grade from 0), drawn by hash.
 
@@ -148,10 +156,10 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
 
     # At most max_rated ids, so the rated side is small at any corpus size.
     rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(
-        features, "grade int, slots binary, amounts binary").toPandas()
-    rows = [(np.frombuffer(s, "<i4"), np.frombuffer(a, "<f4"))
+        features, "grade int, slots binary, amounts binary").toArrow()
+    rows = [(np.frombuffer(s.as_buffer(), "<i4"), np.frombuffer(a.as_buffer(), "<f4"))
             for s, a in zip(rated["slots"], rated["amounts"])]
-    return fit_ordinal(rows, rated["grade"].to_numpy(dtype=np.int64))
+    return fit_ordinal(rows, rated["grade"].to_numpy().astype(np.int64))
 
 
 def with_grades(docs: DataFrame, model: OrdinalModel, least_grade: int) -> DataFrame:
