@@ -115,5 +115,32 @@ def test_label_propagation_keeps_components_apart(graph):
         friends.graph_vertices(members, edges), edges).collect()}
     assert set(got) == set(vertices())
     assert got["h"] == "h" and got["i"] == "i" and got["j"] == "j"
-    assert {got["f"], got["g"]} <= {"f", "g", "zz"}
+    assert got["f"] == got["g"] == got["zz"]
     assert got["a"] in {"a", "b", "c", "d", "e"}
+
+
+def communities(spark, pairs):
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    ends = spark.createDataFrame([(v,) for v in {v for p in pairs for v in p}], "id string")
+    found = {}
+    for r in friends.label_propagation(ends, edges).collect():
+        found.setdefault(r.community, set()).add(r.user_id)
+    return sorted(map(sorted, found.values()))
+
+
+def test_communities_of_pairs_stars_and_cliques(spark):
+    assert communities(spark, [("a", "b"), ("b", "a")]) == [["a", "b"]]
+    for centre in ("a", "m", "z"):
+        leaves = [f"{centre}{i}" for i in range(6)] + ["b", "y"]
+        assert communities(spark, [(centre, leaf) for leaf in leaves]) == [sorted([centre, *leaves])]
+    left, right = "abcde", "vwxyz"
+    cliques = [p for side in (left, right) for p in itertools.combinations(side, 2)]
+    assert communities(spark, cliques + [("e", "v")]) == [list(left), list(right)]
+
+
+def test_unfinished_results_are_errors(spark):
+    path = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60)], "src string, dst string")
+    ends = path.select("src").union(path.select("dst")).distinct().withColumnRenamed("src", "id")
+    for job in (friends.connected_components, friends.pagerank, friends.label_propagation):
+        with pytest.raises(RuntimeError):
+            job(ends, path, max_rounds=1)

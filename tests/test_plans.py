@@ -77,3 +77,12 @@ def test_each_dict_attribute_is_parsed_once(spark, folder):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert len(re.findall(r"from_json\(", plan)) == 3
+
+
+@pytest.mark.parametrize("name", [
+    "rating_gap", "listed_vs_actual_review_counts", "member_review_activity", "category_ratings",
+    "top_businesses_per_city", "monthly_review_trend", "business_engagement", "member_cohort_activity",
+    "first_review_delay", "geo_grid_density"])
+def test_reports_without_words_never_read_review_texts(spark, folder, name):
+    reviews = [s for s in read_schemas(plan_of(getattr(jobs, name)(spark, folder))) if "review_id" in s]
+    assert reviews and not any("text" in s for s in reviews)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from venuelens import jobs
-from venuelens.plans import curation
+from venuelens.plans import approx, curation
 from venuelens.plans.ingest import clean_reviews
 from venuelens.sources.feeds import FeedSet
 
@@ -48,3 +48,12 @@ def test_length_quantiles_within_rank_tolerance(spark, data_root, folder):
             target = max(1, math.ceil(p * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (business, p)
+
+
+def test_small_reviewer_counts_are_exact_within_one(spark):
+    """Thousands of businesses with 50 to 100 reviewers each, made up for the test."""
+    rows = spark.range(2000).selectExpr("id AS b", "explode(sequence(1, 50 + id % 51)) AS u").selectExpr(
+        "concat('b', b) AS business_id", "concat(b, 'u', u) AS user_id")
+    got = approx.approx_distinct_reviewers(rows).collect()
+    assert len(got) == 2000
+    assert all(abs(r.reviewers - (50 + int(r.business_id[1:]) % 51)) <= 1 for r in got)

@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 
 from tests.helpers import normalise
-from venuelens.plans.ingest import clean_reviews
+from venuelens.plans.ingest import clean_reviews, clean_tips
 from venuelens.schemas import REVIEW_FEED, TIP_LINES_FEED
 from venuelens.streaming import checkins as stream_checkins
 from venuelens.streaming import reviews as stream_reviews
@@ -94,3 +94,26 @@ def test_tip_stream_quarantines_bad_lines(spark, source, tmp_path):
         (0, "b1", None, None, None, "u1"), (1, "b2", None, None, "single quoted", None),
         (5, "b4", 2, None, None, None)])
     assert normalise(bad.collect()) == normalise([(3, '{"business_id": "b3", "dat'), (4, "junk")])
+
+
+def test_weekly_counts_keep_reviews_however_late(spark, source, tmp_path):
+    """Newest file first, one file per micro-batch, the last rows 15 years late."""
+    rows = [[(f"r{y}", "u", "b", 5.0, 0, 0, 0, "x", f"{y}-06-01 10:00:00")] for y in (2021, 2020, 2015, 2006)]
+    for row in rows:
+        deliver(spark, source, "reviews", row, REVIEW_FEED)
+        got = stream_reviews.weekly_review_counts(
+            spark, feed_source_glob(str(source), "reviews"), str(tmp_path / "o"), str(tmp_path / "c"),
+            max_files_per_trigger=1).collect()
+    assert sorted((r.week_start.year, r.reviews) for r in got) == [(2006, 1), (2015, 1), (2020, 1), (2021, 1)]
+
+
+def test_only_whole_lines_are_tips(spark):
+    """Blank lines, text after an object and second objects; all made up for the test."""
+    whole = '{"business_id": "b", "text": "t"}'
+    lines = [whole, "", "  ", whole + " junk", whole + whole, whole + ", " + whole, "[" + whole + "]", "null",
+             whole[:-3], "{'business_id': 'b'}"]
+    good, bad = stream_tips.split_tip_lines(spark.createDataFrame(list(enumerate(lines)), TIP_LINES_FEED))
+    assert sorted(r.line_no for r in good.collect()) == [0, 9]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 8]
+    table = clean_tips(spark.createDataFrame(list(enumerate(lines)), TIP_LINES_FEED)).collect()
+    assert len(table) == 9 and sum(r.business_id == "b" for r in table) == 2

@@ -3,6 +3,8 @@
 Review rows are made up for the test.
 """
 
+import pytest
+
 from tests.helpers import normalise
 from venuelens.plans.curation import REVIEW_COLUMNS
 from venuelens.plans.upsert import merge_delivery, read_review_table
@@ -31,3 +33,12 @@ def test_merge_is_order_independent_and_idempotent(spark, tmp_path):
         ("r3", "b3", "u4", 5.0, 0, 0, 0, "c", "2020-02-01")])
     assert read_review_table(spark, str(tmp_path / "table0")).columns == REVIEW_COLUMNS
     assert results == [expected, expected, expected]
+
+
+def test_another_number_of_buckets_is_an_error(spark, tmp_path):
+    path, delivery = str(tmp_path / "table"), spark.createDataFrame(D2, SCHEMA)
+    merge_delivery(spark, delivery, path, buckets=4)
+    with pytest.raises(ValueError, match="4 buckets"):
+        merge_delivery(spark, delivery, path, buckets=8)
+    merge_delivery(spark, delivery, path, buckets=4)
+    assert read_review_table(spark, path).count() == 3

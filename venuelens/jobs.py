@@ -124,6 +124,11 @@ def _dedup_reviews(feeds: FeedSet) -> DataFrame:
     return curation.dedup_reviews(ingest.clean_reviews(feeds.reviews))
 
 
+def _dedup_ratings(feeds: FeedSet) -> DataFrame:
+    """Current reviews without their texts."""
+    return curation.dedup_reviews(ingest.clean_reviews(feeds.reviews), with_text=False)
+
+
 def dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return _dedup_reviews(FeedSet(spark, folder))
 
@@ -169,29 +174,29 @@ def elite_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.rating_gap(curation.dedup_businesses(feeds.businesses), _dedup_reviews(feeds))
+    return activity.rating_gap(curation.dedup_businesses(feeds.businesses), _dedup_ratings(feeds))
 
 
 def listed_vs_actual_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
     return activity.listed_vs_actual_review_counts(
-        curation.dedup_businesses(feeds.businesses), _dedup_reviews(feeds))
+        curation.dedup_businesses(feeds.businesses), _dedup_ratings(feeds))
 
 
 def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.member_review_activity(feeds.members, _dedup_reviews(feeds))
+    return activity.member_review_activity(feeds.members, _dedup_ratings(feeds))
 
 
 def category_ratings(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
     return activity.category_ratings(curation.business_category_bridge(feeds.businesses),
-                                     _dedup_reviews(feeds))
+                                     _dedup_ratings(feeds))
 
 
 def top_businesses_per_city(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.top_businesses_per_city(feeds.businesses, _dedup_reviews(feeds))
+    return activity.top_businesses_per_city(feeds.businesses, _dedup_ratings(feeds))
 
 
 def top_words_per_business(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +204,7 @@ def top_words_per_business(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_review_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.monthly_review_trend(_dedup_reviews(FeedSet(spark, folder)))
+    return activity.monthly_review_trend(_dedup_ratings(FeedSet(spark, folder)))
 
 
 def rolling_checkins_28d(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,18 +217,18 @@ def checkin_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_engagement(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.business_engagement(_dedup_reviews(feeds), ingest.clean_tips(feeds.tip_lines),
+    return activity.business_engagement(_dedup_ratings(feeds), ingest.clean_tips(feeds.tip_lines),
                                         ingest.checkin_events(feeds.checkins))
 
 
 def member_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.member_cohort_activity(feeds.members, _dedup_reviews(feeds))
+    return activity.member_cohort_activity(feeds.members, _dedup_ratings(feeds))
 
 
 def first_review_delay(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
-    return activity.first_review_delay(feeds.members, _dedup_reviews(feeds))
+    return activity.first_review_delay(feeds.members, _dedup_ratings(feeds))
 
 
 def checkins_iso_year_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +245,7 @@ def checkins_monthly_all_businesses(spark: SparkSession, folder: str) -> DataFra
 def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
     geo = curation.current_business_rows(feeds.businesses, ["business_id", "latitude", "longitude"])
-    return activity.geo_grid_density(geo, _dedup_reviews(feeds))
+    return activity.geo_grid_density(geo, _dedup_ratings(feeds))
 
 
 # ---- word statistics and sketches -----------------------------------------------------
@@ -372,7 +377,7 @@ def review_star_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedSet(spark, folder)
     return models.closure_classifier(curation.dedup_businesses(feeds.businesses), feeds.businesses,
-                                     _dedup_reviews(feeds))
+                                     _dedup_ratings(feeds))
 
 
 def member_clusters(spark: SparkSession, folder: str) -> DataFrame:

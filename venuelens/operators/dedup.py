@@ -1,6 +1,6 @@
 """Keeping one current row per key.
 
-``keep_max_per_key`` uses a hash aggregate of ``max(struct(...))`` instead of a
+``keep_max_per_key`` uses an aggregate of ``max(struct(...))`` instead of a
 window ``row_number``: the aggregate combines map-side, so a key that holds a
 large share of all rows is reduced inside every input partition before the
 shuffle and never has to fit in one task.

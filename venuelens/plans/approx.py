@@ -1,7 +1,7 @@
 """Approximate per-business statistics with mergeable sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) keep a fixed-size buffer per group and merge partial
+``hll_sketch_agg`` (HyperLogLog, small for few values) and ``percentile_approx`` (a
+Greenwald-Khanna summary) keep a bounded buffer per group and merge partial
 buffers map-side, so a business holding a large share of all reviews costs no
 more memory than any other.
 """
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from venuelens.functions.text import trim_spaces
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct trimmed reviewers per trimmed business id."""
+def approx_distinct_reviewers(reviews: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct trimmed reviewers per trimmed business id.
+
+    With 2**14 buckets the standard error is under 1%, and small counts are exact.
+    """
     pairs = reviews.select(trim_spaces("business_id").alias("business_id"),
                            trim_spaces("user_id").alias("user_id")).where(
         F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
     return pairs.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("reviewers"))
 
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -21,10 +21,16 @@ REVIEW_COLUMNS = ["review_id", "business_id", "user_id", "stars", "useful", "fun
 BUSINESS_COLUMNS = ["business_id", "review_count", "stars", "name", "city", "state", "is_open"]
 
 
-def dedup_reviews(clean_review: DataFrame) -> DataFrame:
-    """One row per non-null review id: the copy with the largest (useful, funny, cool)."""
-    keyed = clean_review.where(F.col("review_id").isNotNull()).select(*REVIEW_COLUMNS)
-    return keep_max_per_key(keyed, ["review_id"], ["useful", "funny", "cool"])
+def dedup_reviews(clean_review: DataFrame, with_text: bool = True) -> DataFrame:
+    """One row per non-null review id: the copy with the largest (useful, funny, cool).
+
+    ``with_text=False`` leaves the text out, so it is never read or moved.  Text breaks
+    ties last, so the other columns are the same either way.
+    """
+    columns = [c for c in REVIEW_COLUMNS if with_text or c != "text"]
+    text_last = sorted(columns, key=lambda c: c == "text")
+    keyed = clean_review.where(F.col("review_id").isNotNull()).select(*text_last)
+    return keep_max_per_key(keyed, ["review_id"], ["useful", "funny", "cool"]).select(*columns)
 
 
 # Columns that break ties between re-deliveries with equal review_count and stars, in

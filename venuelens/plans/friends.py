@@ -131,6 +131,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         pairs, size = rewired, new_size
         if unchanged:
             break
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     centre = _both_ways(pairs).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
     labels = vertices.select("id").join(centre, "id", "left").select(
         "id", F.least("id", F.coalesce("m", "id")).alias("component"))
@@ -150,6 +152,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     """
     vertices = _checkpoint(vertices.select("id"))
     n = vertices.count()
+    if n == 0:
+        return vertices.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
     weighted = _checkpoint(edges.join(out_deg, "src").select(
         "src", "dst", (1.0 / F.col("deg")).alias("w")))
@@ -171,6 +175,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol / n:
             break
+    else:
+        raise RuntimeError(f"ranks still move after {max_rounds} rounds")
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
@@ -207,22 +213,28 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         .alias("triangles"))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """Communities by synchronous label propagation over undirected edges.
+def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+    """Communities by label propagation over undirected edges, until no label changes.
 
-    Every vertex starts with its own id and repeatedly adopts the label most common
-    among its neighbours (ties: the smallest label); isolated vertices keep theirs.
+    Every vertex starts with its own id and adopts the label most common among its
+    neighbours and itself (ties: the label of more neighbours, then the smallest); isolated
+    vertices keep theirs.  Each round a different half of the vertices may change, drawn by hash, so that neighbours
+    do not swap labels for ever.
     """
     und = undirected_edges(edges)
-    both = _checkpoint(und.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        und.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    both = _checkpoint(_both_ways(und))
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(rounds):
-        votes = both.join(labels.withColumnRenamed("id", "u"), "u").groupBy(
-            F.col("v").alias("id"), "label").agg(F.count("*").alias("n"))
-        best = votes.groupBy("id").agg(
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).getField("label")
-            .alias("new_label"))
-        labels = _checkpoint(labels.join(best, "id", "left").select(
-            "id", F.coalesce("new_label", "label").alias("label")))
-    return labels.select(F.col("id").alias("user_id"), F.col("label").alias("community"))
+    for turn in range(max_rounds):
+        seen = both.join(labels.withColumnRenamed("id", "u"), "u").select(
+            F.col("v").alias("id"), "label", F.lit(1).alias("near")).unionByName(
+            labels.withColumn("near", F.lit(0)))
+        best = seen.groupBy("id", "label").agg(
+            (-F.count("*")).alias("votes"), (-F.sum("near")).alias("near")).groupBy("id").agg(
+            F.min(F.struct("votes", "near", "label")).getField("label").alias("best"))
+        wanted = _checkpoint(labels.join(best, "id"))
+        if wanted.where(F.col("best") != F.col("label")).isEmpty():
+            return labels.select(F.col("id").alias("user_id"), F.col("label").alias("community"))
+        may_change = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        labels = wanted.select("id", F.when(may_change, F.col("best")).otherwise(F.col("label"))
+                               .alias("label"))
+    raise RuntimeError(f"labels still change after {max_rounds} rounds")

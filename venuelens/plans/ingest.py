@@ -2,8 +2,7 @@
 
 Every cleaning step is a projection (plus ``explode`` for packed lists), so the
 feed-to-table path has no shuffle; only the four value dimensions aggregate.
-The dimensions are derived from the cleaned business frame, not from separate
-reads of the raw feed.
+The dimensions are derived from the cleaned business frame.
 """
 
 from __future__ import annotations
@@ -25,12 +24,12 @@ TABLES = ["tip", "business", "business_categories", "business_postal_code", "bus
 
 
 def clean_tips(tip_lines: DataFrame) -> DataFrame:
-    """Tip table from raw JSON lines: one row per non-blank line.
+    """Tip table from raw JSON lines: one row per non-empty line.
 
     Ids and date lose outer U+0020 spaces; text is kept as decoded.  A line that is
     not a complete JSON object gives a row of nulls.
     """
-    tip = parse_tip_lines(tip_lines).where(F.col("tip").isNotNull())
+    tip = parse_tip_lines(tip_lines.where(F.col("line") != ""))
     return tip.select(
         trim_spaces("tip.business_id").alias("business_id"),
         F.col("tip.compliment_count").alias("compliment_count"),

@@ -188,6 +188,8 @@ def member_clusters(members: DataFrame, k: int = 8, runs: int = 10) -> DataFrame
         profiles.select("user_id", "x", array_to_vector("x").alias("features")))
     def fit(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, initMode="k-means||").fit(vectors)
+        if model.summary.numIter >= 300:
+            raise RuntimeError("cluster centres still move after 300 rounds")
         return model.summary.trainingCost, seed, model
 
     with ThreadPoolExecutor(max_workers=min(runs, 4)) as pool:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from venuelens.functions.text import split_items, trim_spaces
 from venuelens.functions.time import valid_full_time_date
@@ -81,11 +80,9 @@ def feed_validation_report(feeds: FeedSet) -> DataFrame:
         **_id_rules(F.col("user_id")), "bad_time": _bad_time(F.col("member_since"))},
         members.columns))
 
-    json_object = F.from_json("line", T.MapType(T.StringType(), T.StringType()),
-                              {"allowSingleQuotes": "true"})
     tips = parse_tip_lines(feeds.tip_lines).select(
         "line", F.col("tip.business_id").alias("business_id"), F.col("tip.date").alias("date"),
-        json_object.isNull().alias("_bad_json"))
+        F.col("tip").isNull().alias("_bad_json"))
     tips = _with_orphan_flag(tips, "business_id", known)
     parts.append(_feed_rows("tip", tips, {
         **_id_rules(F.col("business_id")), "bad_time": _bad_time(F.col("date")),

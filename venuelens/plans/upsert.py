@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from venuelens.plans.curation import REVIEW_COLUMNS, merge_reviews
 from venuelens.session import checkpoint_frame
 
-BUCKET = "review_bucket"
+# The partition column's name ends in the table's number of buckets.
+BUCKET = "review_bucket_of_"
 
 
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path`` (reads only metadata)."""
+def _bucket_count(spark: SparkSession, path: str) -> int | None:
+    """Buckets of the table at ``path``, or None if there is none (reads only metadata)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
+        columns = spark.read.parquet(path).columns
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return False
+            return None
         raise
+    return next(int(c.removeprefix(BUCKET)) for c in columns if c.startswith(BUCKET))
 
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table_path: str,
@@ -39,24 +40,30 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, table_path: str,
     """Upsert one delivery of cleaned reviews into the keyed table at ``table_path``.
 
     Size ``buckets`` so one bucket holds about a gigabyte of reviews; a delivery then
-    rewrites only the buckets its ids fall in.  Rows without review id are rejected.  The merged buckets are checkpointed before
-    they replace the table's buckets, so the write never reads its own target.
+    rewrites only the buckets its ids fall in.  A table keeps the number it was made with;
+    another one is an error, as ids would fall in other buckets.  Rows without review id
+    are rejected.  The merged buckets are checkpointed before they replace the table's
+    buckets, so the write never reads its own target.
     """
+    stored = _bucket_count(spark, table_path)
+    if stored not in (None, buckets):
+        raise ValueError(f"{table_path} has {stored} buckets, not {buckets}")
+    column = f"{BUCKET}{buckets}"
     incoming = delivery.where(F.col("review_id").isNotNull()).select(*REVIEW_COLUMNS).withColumn(
-        BUCKET, _bucket("review_id", buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        column, _bucket("review_id", buckets))
+    touched = [r[0] for r in incoming.select(column).distinct().collect()]
     if not touched:
         return
-    if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
+    if stored is not None:
+        current = spark.read.parquet(table_path).where(F.col(column).isin(touched))
         merged = merge_reviews(current.select(*REVIEW_COLUMNS), incoming.select(*REVIEW_COLUMNS))
     else:
         merged = merge_reviews(incoming.select(*REVIEW_COLUMNS).limit(0), incoming)
-    merged = merged.withColumn(BUCKET, _bucket("review_id", buckets))
+    merged = merged.withColumn(column, _bucket("review_id", buckets))
     merged = checkpoint_frame(merged)
-    (merged.repartition(BUCKET).write.mode("overwrite")
+    (merged.repartition(column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
+     .partitionBy(column).parquet(table_path))
 
 
 def read_review_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ threshold, small shuffle partitions are coalesced, and skewed join partitions
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,6 +27,8 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go once nothing refers to them: iterative jobs write one a round.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
     # Streaming state (running counts, dedup keys) lives in RocksDB on local disk
     # instead of the executor heap.
@@ -60,8 +63,9 @@ def build_session(master: str | None = None, app_name: str = "venuelens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or an already set checkpoint folder).  Only
-    when none is configured, as in local tests, is a fresh local folder set.
+    Read from ``spark.checkpoint.dir`` (or an already set checkpoint folder).  If none is
+    configured, a local session gets a fresh local folder; on a cluster, whose machines
+    could not share that, it is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -69,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="venuelens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()

@@ -8,8 +8,9 @@ reader never spends a pass on inference and absent fields read as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuelens.schemas import FEED_SCHEMAS, TIP_RECORD
 
@@ -45,19 +46,29 @@ def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet",
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object and nothing else.
+
+    The JSON reader stops after the first value of a line; inside brackets, text or a
+    second object after it makes the array invalid or longer.
+    """
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")),
+                        T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+                        {"allowSingleQuotes": "true"})
+    return F.coalesce((F.size(items) == 1) & F.get(items, 0).isNotNull(), F.lit(False))
+
+
 def parse_tip_lines(tip_lines: DataFrame) -> DataFrame:
     """Parse JSON tip lines against the declared tip record.
 
-    Returns ``line_no``, ``line`` and the struct ``tip``.  ``tip`` is null only for
-    a blank line; a truncated or junk line gives a struct of nulls; a field of the
-    wrong type (``"compliment_count": "1"``) is null while the rest of the line is
-    still read.  Single-quoted strings and keys are accepted.
+    Returns ``line_no``, ``line`` and the struct ``tip`` of every line.
+    ``tip`` is null unless the line is one complete JSON object; a field of the wrong
+    type (``"compliment_count": "1"``) is null while the rest of the line is still read.
+    Single-quoted strings and keys are accepted.
     """
+    tip = F.from_json("line", TIP_RECORD, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     return tip_lines.select(
-        "line_no", "line",
-        F.from_json("line", TIP_RECORD, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-        .alias("tip"),
-    )
+        "line_no", "line", F.when(is_one_object(F.col("line")), tip).alias("tip"))
 
 
 class FeedSet:

@@ -73,12 +73,11 @@ WEEK_OFFSET = "4 days"
 
 
 def weekly_review_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         lateness: str = "1200 days",
                          max_files_per_trigger: int | None = 500) -> DataFrame:
     """Reviews per business in Monday-to-Sunday event-time weeks.
 
-    The watermark trails the latest review date by ``lateness``, so rows arriving
-    years late still land in their own week while state for older weeks is dropped.
+    There is no watermark: a review counts in its own week however late it arrives.  State
+    holds one row per business and week, as many as the result.
     """
     rows = clean_reviews(read_feed_stream(spark, source, "reviews", max_files_per_trigger))
     # Event time is midnight UTC of the review's valid date, so week boundaries do not
@@ -87,8 +86,7 @@ def weekly_review_counts(spark: SparkSession, source: str, out: str, checkpoint:
     timed = rows.select("business_id", F.timestamp_seconds(day * 86400).alias("event_time")).where(
         F.col("business_id").isNotNull() & F.col("event_time").isNotNull())
     start_day = F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")
-    weekly = (timed.withWatermark("event_time", lateness)
-              .groupBy("business_id", F.window("event_time", "7 days", "7 days", WEEK_OFFSET))
+    weekly = (timed.groupBy("business_id", F.window("event_time", "7 days", "7 days", WEEK_OFFSET))
               .agg(F.count("*").alias("reviews"))
               .select("business_id", F.date_from_unix_date(start_day).alias("week_start"),
                       "reviews"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from venuelens.functions.text import trim_spaces
 from venuelens.sources.feeds import parse_tip_lines
@@ -19,20 +18,17 @@ TIP_COLUMNS = ["line_no", "business_id", "compliment_count", "date", "text", "us
 
 
 def split_tip_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed tips with line_no, quarantined (line_no, line)) of non-blank lines.
+    """(parsed tips with line_no, quarantined (line_no, line)) of non-empty lines.
 
-    A line is kept when it is one complete JSON object; blank lines go nowhere.
+    A line is kept when it is one complete JSON object.
     """
-    as_object = F.from_json("line", T.MapType(T.StringType(), T.StringType()),
-                            {"allowSingleQuotes": "true"})
-    parsed = parse_tip_lines(lines).where(F.col("tip").isNotNull()).withColumn(
-        "_complete", as_object.isNotNull())
-    good = parsed.where(F.col("_complete")).select(
+    parsed = parse_tip_lines(lines.where(F.col("line") != ""))
+    good = parsed.where(F.col("tip").isNotNull()).select(
         "line_no", trim_spaces("tip.business_id").alias("business_id"),
         F.col("tip.compliment_count").alias("compliment_count"),
         trim_spaces("tip.date").alias("date"), F.col("tip.text").alias("text"),
         trim_spaces("tip.user_id").alias("user_id"))
-    bad = parsed.where(~F.col("_complete")).select("line_no", "line")
+    bad = parsed.where(F.col("tip").isNull()).select("line_no", "line")
     return good, bad
 
 
