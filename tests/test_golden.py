@@ -74,7 +74,8 @@ def feed_folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def tables(spark, feed_folder):
-    return ingest.cleaned_tables(FeedSet(spark, feed_folder, fmt="json"))
+    feeds = FeedSet(spark, feed_folder, fmt="json")
+    return ingest.feed_tables(feeds) | ingest.business_dimensions(feeds.businesses)
 
 
 def rows(df, columns=None):
@@ -167,8 +168,8 @@ def test_reports(tables):
 
 def test_stage_jobs_write_tables_and_reruns_replace_them(spark, feed_folder, tmp_path):
     clean, out = str(tmp_path / "clean"), str(tmp_path / "reports")
-    first = dict(ingest.run_ingest(spark, feed_folder, clean, fmt="json").collect())
-    again = dict(ingest.run_ingest(spark, feed_folder, clean, fmt="json").collect())
+    first = dict(ingest.run_ingest(FeedSet(spark, feed_folder, "json"), clean).collect())
+    again = dict(ingest.run_ingest(FeedSet(spark, feed_folder, "json"), clean).collect())
     assert first == again
     assert first == {"tip": 2, "business": 4, "business_categories": 5, "business_postal_code": 4,
                      "business_city": 3, "business_state": 3, "checkin": 7, "review": 5,

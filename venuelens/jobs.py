@@ -1,5 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder of raw feeds, and
 returns the resulting DataFrame (lazily, except where a job writes tables).
+Instead of a folder of Parquet feeds, all but the streaming jobs also take a `FeedSet`,
+which reads JSON feeds and feeds with renamed fields.
 
 These are the entry points a scheduler or notebook calls; the DataFrame logic
 lives in ``venuelens.plans`` and ``venuelens.streaming``.
@@ -10,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.functions.text import utf8_byte_sum
 from venuelens.plans import (activity, approx, curation, friends, geo, ingest, models, quality,
-                             reports, words)
+                             recommend, reports, words)
+from venuelens.plans import star_schema as star
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
 from venuelens.streaming import checkins as stream_checkins
@@ -19,102 +23,114 @@ from venuelens.streaming import reviews as stream_reviews
 from venuelens.streaming import tips as stream_tips
 from venuelens.streaming.sinks import feed_source_glob
 
+Feeds = str | FeedSet
+
+
+def _feeds(spark: SparkSession, source: Feeds) -> FeedSet:
+    return source if isinstance(source, FeedSet) else FeedSet(spark, source)
+
 
 # ---- ingest stage: the ten cleaned tables -------------------------------------------
 
-def clean_tips(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_tips(FeedSet(spark, folder).tip_lines)
+def clean_tips(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.clean_tips(_feeds(spark, folder).tip_lines)
 
 
-def clean_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_businesses(FeedSet(spark, folder).businesses)
+def clean_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.clean_businesses(_feeds(spark, folder).businesses)
 
 
-def business_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.business_categories(FeedSet(spark, folder).businesses)
+def business_categories(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.business_categories(_feeds(spark, folder).businesses)
 
 
-def business_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.business_postal_codes(FeedSet(spark, folder).businesses)
+def business_postal_codes(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.business_postal_codes(_feeds(spark, folder).businesses)
 
 
-def business_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.business_cities(FeedSet(spark, folder).businesses)
+def business_cities(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.business_cities(_feeds(spark, folder).businesses)
 
 
-def business_states(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.business_states(FeedSet(spark, folder).businesses)
+def business_states(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.business_states(_feeds(spark, folder).businesses)
 
 
-def checkin_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.checkin_events(FeedSet(spark, folder).checkins)
+def checkin_events(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.checkin_events(_feeds(spark, folder).checkins)
 
 
-def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_reviews(FeedSet(spark, folder).reviews)
+def clean_reviews(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.clean_reviews(_feeds(spark, folder).reviews)
 
 
-def clean_members(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_members(FeedSet(spark, folder).members)
+def clean_members(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.clean_members(_feeds(spark, folder).members)
 
 
-def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.friend_edges(FeedSet(spark, folder).members)
+def friend_edges(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return ingest.friend_edges(_feeds(spark, folder).members)
 
 
-def ingest_feeds(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+def ingest_feeds(spark: SparkSession, folder: Feeds, out_folder: str | None = None) -> DataFrame:
     """Write the ten cleaned tables (to a new folder under the checkpoint root unless
     ``out_folder`` is given) and return their row counts."""
-    return ingest.run_ingest(spark, folder, out_folder or scratch_path(spark, "cleaned"))
+    return ingest.run_ingest(_feeds(spark, folder), out_folder or scratch_path(spark, "cleaned"))
+
+
+def ingest_delivery(spark: SparkSession, folder: Feeds, out_folder: str | None = None) -> DataFrame:
+    """Write the ten cleaned tables of a new sender's feeds and return how many values each
+    column holds; known fields that a whole feed lacks are logged."""
+    return ingest.ingest_delivery(_feeds(spark, folder), out_folder or scratch_path(spark, "cleaned"))
 
 
 # ---- report stage: the six reports ----------------------------------------------------
 
-def _cleaned(spark: SparkSession, folder: str):
-    feeds = FeedSet(spark, folder)
+def _cleaned(spark: SparkSession, folder: Feeds):
+    feeds = _feeds(spark, folder)
     return (ingest.clean_businesses(feeds.businesses), ingest.clean_reviews(feeds.reviews),
             ingest.checkin_events(feeds.checkins))
 
 
-def review_counts(spark: SparkSession, folder: str) -> DataFrame:
+def review_counts(spark: SparkSession, folder: Feeds) -> DataFrame:
     business, review, _ = _cleaned(spark, folder)
     return reports.review_counts(business, review)
 
 
-def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def review_word_counts(spark: SparkSession, folder: Feeds) -> DataFrame:
     business, review, _ = _cleaned(spark, folder)
     return reports.review_word_counts(business, review)
 
 
-def average_stars(spark: SparkSession, folder: str) -> DataFrame:
+def average_stars(spark: SparkSession, folder: Feeds) -> DataFrame:
     _, review, _ = _cleaned(spark, folder)
     return reports.average_stars(review)
 
 
-def _checkin_report(spark: SparkSession, folder: str, grain: str) -> DataFrame:
+def _checkin_report(spark: SparkSession, folder: Feeds, grain: str) -> DataFrame:
     business, review, checkin = _cleaned(spark, folder)
     return reports.checkin_report(business, checkin, reports.average_stars(review), grain)
 
 
-def checkins_daily(spark: SparkSession, folder: str) -> DataFrame:
+def checkins_daily(spark: SparkSession, folder: Feeds) -> DataFrame:
     return _checkin_report(spark, folder, "daily")
 
 
-def checkins_weekly(spark: SparkSession, folder: str) -> DataFrame:
+def checkins_weekly(spark: SparkSession, folder: Feeds) -> DataFrame:
     return _checkin_report(spark, folder, "weekly")
 
 
-def checkins_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def checkins_monthly(spark: SparkSession, folder: Feeds) -> DataFrame:
     return _checkin_report(spark, folder, "monthly")
 
 
-def build_reports(spark: SparkSession, folder: str, clean_folder: str | None = None,
+def build_reports(spark: SparkSession, folder: Feeds, clean_folder: str | None = None,
                   out_folder: str | None = None) -> DataFrame:
     """Run the report stage over cleaned tables (ingesting ``folder`` first when no
     ``clean_folder`` is given) and return the row count of each written report."""
     if clean_folder is None:
         clean_folder = scratch_path(spark, "cleaned")
-        ingest.run_ingest(spark, folder, clean_folder)
+        ingest.run_ingest(_feeds(spark, folder), clean_folder)
     return reports.run_reports(spark, clean_folder, out_folder or scratch_path(spark, "reports"))
 
 
@@ -129,198 +145,220 @@ def _dedup_ratings(feeds: FeedSet) -> DataFrame:
     return curation.dedup_reviews(ingest.clean_reviews(feeds.reviews), with_text=False)
 
 
-def dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _dedup_reviews(FeedSet(spark, folder))
+def dedup_reviews(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return _dedup_reviews(_feeds(spark, folder))
 
 
-def dedup_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.dedup_businesses(FeedSet(spark, folder).businesses)
+def dedup_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.dedup_businesses(_feeds(spark, folder).businesses)
 
 
-def business_category_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.business_category_bridge(FeedSet(spark, folder).businesses)
+def business_category_bridge(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.business_category_bridge(_feeds(spark, folder).businesses)
 
 
-def category_dimension_keyed(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.category_dimension_keyed(FeedSet(spark, folder).businesses)
+def category_dimension_keyed(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.category_dimension_keyed(_feeds(spark, folder).businesses)
 
 
-def city_state_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.city_state_dimension(FeedSet(spark, folder).businesses)
+def city_state_dimension(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.city_state_dimension(_feeds(spark, folder).businesses)
 
 
-def business_attributes_long(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.business_attributes_long(FeedSet(spark, folder).businesses)
+def business_attributes_long(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.business_attributes_long(_feeds(spark, folder).businesses)
 
 
-def dict_attribute_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.dict_attribute_flags(FeedSet(spark, folder).businesses)
+def dict_attribute_flags(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.dict_attribute_flags(_feeds(spark, folder).businesses)
 
 
-def business_hours_parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.business_hours_parsed(FeedSet(spark, folder).businesses)
+def business_hours_parsed(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.business_hours_parsed(_feeds(spark, folder).businesses)
 
 
-def businesses_open_at(spark: SparkSession, folder: str, weekday: str = "Saturday",
+def businesses_open_at(spark: SparkSession, folder: Feeds, weekday: str = "Saturday",
                        minute: int = 1320) -> DataFrame:
-    return curation.businesses_open_at(FeedSet(spark, folder).businesses, weekday, minute)
+    return curation.businesses_open_at(_feeds(spark, folder).businesses, weekday, minute)
+
 
+def elite_years(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return curation.elite_years(_feeds(spark, folder).members)
 
-def elite_years(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.elite_years(FeedSet(spark, folder).members)
+
+def star_schema(spark: SparkSession, folder: Feeds, out_folder: str | None = None) -> DataFrame:
+    """Write the star schema of reviews and return its fact table."""
+    feeds = _feeds(spark, folder)
+    return star.build_star_schema(curation.dedup_businesses(feeds.businesses),
+                                  ingest.clean_members(feeds.members),
+                                  ingest.clean_reviews(feeds.reviews),
+                                  out_folder or scratch_path(spark, "star-schema"))
 
 
 # ---- activity analytics ---------------------------------------------------------------
 
-def rating_gap(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def rating_gap(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.rating_gap(curation.dedup_businesses(feeds.businesses), _dedup_ratings(feeds))
 
 
-def listed_vs_actual_review_counts(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def listed_vs_actual_review_counts(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.listed_vs_actual_review_counts(
         curation.dedup_businesses(feeds.businesses), _dedup_ratings(feeds))
 
 
-def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def member_review_activity(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.member_review_activity(feeds.members, _dedup_ratings(feeds))
 
 
-def category_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def category_ratings(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.category_ratings(curation.business_category_bridge(feeds.businesses),
                                      _dedup_ratings(feeds))
 
 
-def top_businesses_per_city(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def top_businesses_per_city(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.top_businesses_per_city(feeds.businesses, _dedup_ratings(feeds))
 
 
-def top_words_per_business(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.top_words_per_business(_dedup_reviews(FeedSet(spark, folder)))
+def top_words_per_business(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return activity.top_words_per_business(_dedup_reviews(_feeds(spark, folder)))
 
 
-def monthly_review_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.monthly_review_trend(_dedup_ratings(FeedSet(spark, folder)))
+def monthly_review_trend(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return activity.monthly_review_trend(_dedup_ratings(_feeds(spark, folder)))
 
 
-def rolling_checkins_28d(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.rolling_checkins_28d(ingest.checkin_events(FeedSet(spark, folder).checkins))
+def rolling_checkins_28d(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return activity.rolling_checkins_28d(ingest.checkin_events(_feeds(spark, folder).checkins))
 
 
-def checkin_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.checkin_hour_heatmap(ingest.checkin_events(FeedSet(spark, folder).checkins))
+def checkin_hour_heatmap(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return activity.checkin_hour_heatmap(ingest.checkin_events(_feeds(spark, folder).checkins))
 
 
-def business_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def business_engagement(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.business_engagement(_dedup_ratings(feeds), ingest.clean_tips(feeds.tip_lines),
                                         ingest.checkin_events(feeds.checkins))
 
 
-def member_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def member_cohort_activity(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.member_cohort_activity(feeds.members, _dedup_ratings(feeds))
 
 
-def first_review_delay(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def first_review_delay(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.first_review_delay(feeds.members, _dedup_ratings(feeds))
 
 
-def checkins_iso_year_week(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.checkins_iso_year_week(ingest.checkin_events(FeedSet(spark, folder).checkins))
+def checkins_iso_year_week(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return activity.checkins_iso_year_week(ingest.checkin_events(_feeds(spark, folder).checkins))
 
 
-def checkins_monthly_all_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def checkins_monthly_all_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return activity.checkins_monthly_all_businesses(
         feeds.businesses, ingest.checkin_events(feeds.checkins),
         ingest.clean_reviews(feeds.reviews))
 
 
-def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def geo_grid_density(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     geo = curation.current_business_rows(feeds.businesses, ["business_id", "latitude", "longitude"])
     return activity.geo_grid_density(geo, _dedup_ratings(feeds))
 
 
 # ---- word statistics and sketches -----------------------------------------------------
 
-def closed_vs_open_words(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def closed_vs_open_words(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return words.closed_vs_open_words(curation.dedup_businesses(feeds.businesses),
                                       _dedup_reviews(feeds))
 
 
-def star_word_log_odds(spark: SparkSession, folder: str) -> DataFrame:
-    return words.star_word_log_odds(_dedup_reviews(FeedSet(spark, folder)))
+def closure_warnings(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    # Of listings that are equally current, one that says closed counts.
+    listed = curation.ranked_business_rows(feeds.businesses, [(-F.col("is_open")).alias("closed")])
+    return words.closure_warnings(listed.select("business_id", (-F.col("closed")).alias("is_open")),
+                                  ingest.clean_reviews(feeds.reviews))
+
 
+def star_word_log_odds(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return words.star_word_log_odds(_dedup_reviews(_feeds(spark, folder)))
 
-def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
-    return words.heavy_hitter_words(ingest.clean_reviews(FeedSet(spark, folder).reviews))
 
+def approx_heavy_hitter_words(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return words.heavy_hitter_words(ingest.clean_reviews(_feeds(spark, folder).reviews))
 
-def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_reviewers(FeedSet(spark, folder).reviews)
 
+def approx_distinct_reviewers(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return approx.approx_distinct_reviewers(_feeds(spark, folder).reviews)
 
-def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_review_length_quantiles(_dedup_reviews(FeedSet(spark, folder)))
+
+def approx_review_length_quantiles(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return approx.approx_review_length_quantiles(_dedup_reviews(_feeds(spark, folder)))
 
 
 # ---- delivery checks ------------------------------------------------------------------
 
-def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.feed_validation_report(FeedSet(spark, folder))
+def feed_validation_report(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return quality.feed_validation_report(_feeds(spark, folder))
 
 
 # ---- friend graph ---------------------------------------------------------------------
 
-def _friend_graph(spark: SparkSession, folder: str):
-    members = FeedSet(spark, folder).members
+def _friend_graph(spark: SparkSession, folder: Feeds):
+    members = _feeds(spark, folder).members
     return members, friends.directed_edges(members)
 
 
-def friend_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def friend_degrees(spark: SparkSession, folder: Feeds) -> DataFrame:
     _, edges = _friend_graph(spark, folder)
     return friends.friend_degrees(edges)
 
 
-def mutual_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def mutual_friend_pairs(spark: SparkSession, folder: Feeds) -> DataFrame:
     _, edges = _friend_graph(spark, folder)
     return friends.mutual_friend_pairs(edges)
 
 
-def dangling_friend_refs(spark: SparkSession, folder: str) -> DataFrame:
+def dangling_friend_refs(spark: SparkSession, folder: Feeds) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.dangling_friend_refs(edges, members)
 
 
-def friend_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def friend_profiles(spark: SparkSession, folder: Feeds) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.friend_profiles(edges, ingest.clean_members(members))
 
 
-def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+def friend_led_reviews(spark: SparkSession, folder: Feeds) -> DataFrame:
+    _, edges = _friend_graph(spark, folder)
+    return friends.friend_led_reviews(edges, ingest.clean_reviews(_feeds(spark, folder).reviews))
+
+
+def friend_components(spark: SparkSession, folder: Feeds) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.connected_components(friends.graph_vertices(members, edges), edges)
 
 
-def friend_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+def friend_pagerank(spark: SparkSession, folder: Feeds) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.pagerank(friends.graph_vertices(members, edges), edges)
 
 
-def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
+def friend_triangles(spark: SparkSession, folder: Feeds) -> DataFrame:
     _, edges = _friend_graph(spark, folder)
     return friends.triangle_counts(edges)
 
 
-def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+def friend_communities(spark: SparkSession, folder: Feeds) -> DataFrame:
     members, edges = _friend_graph(spark, folder)
     return friends.label_propagation(friends.graph_vertices(members, edges), edges)
 
@@ -370,32 +408,48 @@ def stream_tip_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- models -----------------------------------------------------------------------------
 
-def review_star_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return models.review_star_classifier(_dedup_reviews(FeedSet(spark, folder)))
+def review_star_classifier(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return models.review_star_classifier(_dedup_reviews(_feeds(spark, folder)))
 
 
-def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = FeedSet(spark, folder)
+def closure_classifier(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
     return models.closure_classifier(curation.dedup_businesses(feeds.businesses), feeds.businesses,
                                      _dedup_ratings(feeds))
 
 
-def member_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.member_clusters(FeedSet(spark, folder).members)
+def member_clusters(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return models.member_clusters(_feeds(spark, folder).members)
 
 
-def review_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return models.review_topics(_dedup_reviews(FeedSet(spark, folder)))
+def review_topics(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return models.review_topics(_dedup_reviews(_feeds(spark, folder)))
 
 
-def review_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return models.review_word_vectors(_dedup_reviews(FeedSet(spark, folder)))
+def review_word_vectors(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return models.review_word_vectors(_dedup_reviews(_feeds(spark, folder)))
+
+
+def business_recommendations(spark: SparkSession, folder: Feeds) -> DataFrame:
+    """Recommendations from four fifths of the reviews; the rest, chosen by the bytes of
+    both ids, is held out to measure them."""
+    pairs = ingest.clean_reviews(_feeds(spark, folder).reviews).select(
+        "user_id", "business_id").dropna().distinct()
+    held_out = (utf8_byte_sum("user_id") + utf8_byte_sum("business_id")) % 5 == 0
+    return recommend.recommend_businesses(pairs.where(~held_out))
 
 
 # ---- geography ------------------------------------------------------------------------
 
-def nearby_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    rows = curation.current_business_rows(FeedSet(spark, folder).businesses,
+def nearest_competitors(spark: SparkSession, folder: Feeds) -> DataFrame:
+    businesses = _feeds(spark, folder).businesses
+    listed = curation.ranked_business_rows(
+        businesses, [F.col(c) for c in ("is_open", "latitude", "longitude")])
+    return geo.nearest_competitors(listed, curation.business_category_bridge(businesses))
+
+
+def nearby_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
+    rows = curation.current_business_rows(_feeds(spark, folder).businesses,
                                           ["business_id", "latitude", "longitude"])
     return geo.nearby_pairs(rows.where(F.col("latitude").isNotNull()
                                        & F.col("longitude").isNotNull()))

@@ -7,7 +7,7 @@ that holds a large share of all rows is reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.dicts import dict_entries
@@ -53,6 +53,13 @@ def dedup_businesses(businesses: DataFrame) -> DataFrame:
     return current_business_rows(businesses, BUSINESS_COLUMNS)
 
 
+def ranked_business_rows(businesses: DataFrame, ties: list[Column]) -> DataFrame:
+    """One row per business id with the largest review_count, then stars, then ``ties``."""
+    cleaned = clean_businesses(businesses).where(F.col("business_id") != "0").select(
+        "business_id", "review_count", "stars", *ties)
+    return keep_max_per_key(cleaned, ["business_id"], cleaned.columns[1:])
+
+
 def merge_reviews(table: DataFrame, delivery: DataFrame) -> DataFrame:
     """Upsert one delivery of cleaned reviews into a keyed review table.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import trim_spaces
+from venuelens.functions.time import valid_date
 from venuelens.plans.ingest import friend_edges
 from venuelens.session import checkpoint_frame
 
@@ -79,6 +80,41 @@ def friend_profiles(edges: DataFrame, clean_users: DataFrame) -> DataFrame:
         "average_stars")
 
 
+def friend_led_reviews(edges: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Members' first days at businesses where a friend had been before.
+
+    ``edges`` (src, dst) lead from a member to each friend; ``reviews`` has user_id,
+    business_id and date.  Returns (user_id, business_id, first_day, friends_before,
+    days_after), the last counted from the earliest friend's first day.
+
+    Common businesses of two friends are looked up from the one who reviewed fewer, so a
+    friendship with a very active member costs no more than the other's reviews.
+    """
+    first = reviews.select("user_id", "business_id", valid_date("date").alias("day")).dropna(
+        ).groupBy("user_id", "business_id").agg(F.min("day").alias("day"))
+    first = _checkpoint(first)
+    active = first.groupBy("user_id").agg(F.count("*").alias("n"))
+    sized = edges.join(active.select(F.col("user_id").alias("src"), F.col("n").alias("n_src")), "src"
+                       ).join(active.select(F.col("user_id").alias("dst"), F.col("n").alias("n_dst")),
+                              "dst")
+    from_src = F.col("n_src") <= F.col("n_dst")
+    ends = sized.select(F.when(from_src, F.col("src")).otherwise(F.col("dst")).alias("user_id"),
+                        F.when(from_src, F.col("dst")).otherwise(F.col("src")).alias("other"),
+                        from_src.alias("from_src"))
+    both = ends.join(first, "user_id").join(
+        first.select(F.col("user_id").alias("other"), "business_id", F.col("day").alias("other_day")),
+        ["other", "business_id"])
+    own, friend = ("day", "other_day"), ("other_day", "day")
+    led = both.select(
+        "business_id", F.when(F.col("from_src"), F.col("user_id")).otherwise(F.col("other")).alias("user_id"),
+        *[F.when(F.col("from_src"), F.col(a)).otherwise(F.col(b)).alias(name)
+          for name, (a, b) in (("first_day", own), ("friend_day", friend))])
+    return led.where(F.col("friend_day") < F.col("first_day")).groupBy(
+        "user_id", "business_id", "first_day").agg(
+        F.count("*").alias("friends_before"),
+        F.datediff("first_day", F.min("friend_day")).alias("days_after"))
+
+
 def graph_vertices(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Member ids plus every edge end."""
     return (member_ids(members)

@@ -2,12 +2,15 @@
 
 Every cleaning step is a projection (plus ``explode`` for packed lists), so the
 feed-to-table path has no shuffle; only the four value dimensions aggregate.
-The dimensions are derived from the cleaned business frame.
+The dimensions are derived from the written business table, so the business feed is
+parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import trim_spaces, unquote_enclosing, unquote_everywhere
@@ -15,8 +18,10 @@ from venuelens.operators.reshape import (explode_delimited, expand_dict_columns,
                                          fill_strings, flatten_struct)
 from venuelens.schemas import (ATTRIBUTE_FIELDS, EXPANDED_DICT_KEYS, QUOTED_ENUM_ATTRIBUTES,
                                WEEKDAYS)
-from venuelens.sources.feeds import FeedSet, parse_tip_lines
-from venuelens.sources.tables import row_counts, write_tables
+from venuelens.sources.feeds import FEEDS, FeedSet, absent_fields, parse_tip_lines
+from venuelens.sources.tables import column_fill, read_table, row_counts, write_tables
+
+log = logging.getLogger(__name__)
 
 # Cleaned table name for each cleaning step, in the order the ingest writes them.
 TABLES = ["tip", "business", "business_categories", "business_postal_code", "business_city",
@@ -140,16 +145,11 @@ def friend_edges(members: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame
     return edges.where(~F.col("friends").isin(*exclude)) if exclude else edges
 
 
-def cleaned_tables(feeds: FeedSet) -> dict[str, DataFrame]:
-    """The ten cleaned tables of one delivery, by table name."""
-    business = feeds.businesses
+def feed_tables(feeds: FeedSet) -> dict[str, DataFrame]:
+    """The cleaned tables that come straight from a feed, by table name."""
     return {
         "tip": clean_tips(feeds.tip_lines),
-        "business": clean_businesses(business),
-        "business_categories": business_categories(business),
-        "business_postal_code": business_postal_codes(business),
-        "business_city": business_cities(business),
-        "business_state": business_states(business),
+        "business": clean_businesses(feeds.businesses),
         "checkin": checkin_events(feeds.checkins),
         "review": clean_reviews(feeds.reviews),
         "user": clean_members(feeds.members),
@@ -157,14 +157,42 @@ def cleaned_tables(feeds: FeedSet) -> dict[str, DataFrame]:
     }
 
 
-def run_ingest(spark: SparkSession, feed_folder: str, out_folder: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read the five feeds, write the ten cleaned tables under ``out_folder`` and
-    return one (table_name, row_count) row per table written.
+def business_dimensions(business: DataFrame) -> dict[str, DataFrame]:
+    """The four value dimensions of the business feed or of the cleaned business table."""
+    return {
+        "business_categories": business_categories(business),
+        "business_postal_code": business_postal_codes(business),
+        "business_city": business_cities(business),
+        "business_state": business_states(business),
+    }
+
+
+def write_cleaned(feeds: FeedSet, out_folder: str) -> None:
+    """Write the ten cleaned tables of one delivery under ``out_folder``.
 
     Each table is replaced as a whole, so a rerun (also after a stop part-way)
-    leaves the same ten tables.  The ten writes are independent jobs and run
-    concurrently; row counts are read back from the written files.
+    leaves the same ten tables.  Independent writes run concurrently.
+    """
+    write_tables(feed_tables(feeds), out_folder)
+    write_tables(business_dimensions(read_table(feeds.spark, out_folder, "business")), out_folder)
+
+
+def run_ingest(feeds: FeedSet, out_folder: str) -> DataFrame:
+    """Write the ten cleaned tables (see `write_cleaned`) and return one (table_name,
+    row_count) row per table, counted in the written files."""
+    write_cleaned(feeds, out_folder)
+    return row_counts(feeds.spark, out_folder, TABLES)
+
+
+def ingest_delivery(feeds: FeedSet, out_folder: str) -> DataFrame:
+    """Write the ten cleaned tables and return how well each of their columns is filled.
+
+    For deliveries from a new sender: known fields that no record holds are null in every
+    record and are logged as warnings.  Returns (table_name, column_name, row_count,
+    filled), where filled counts non-null values.
     """
-    write_tables(cleaned_tables(FeedSet(spark, feed_folder, fmt)), out_folder)
-    return row_counts(spark, out_folder, TABLES)
+    for name in FEEDS:
+        for field in absent_fields(feeds.feed(name)):
+            log.warning("no record of %s holds the field %s", name, field)
+    write_cleaned(feeds, out_folder)
+    return column_fill(feeds.spark, out_folder, TABLES)

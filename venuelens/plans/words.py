@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import lower_nonempty_tokens, word_tokens
+from venuelens.operators.ranking import top_k_per_group
 from venuelens.session import checkpoint_frame
 
 
@@ -33,6 +34,31 @@ def closed_vs_open_words(business_rows: DataFrame, reviews: DataFrame) -> DataFr
     return smoothed_log_odds(counts, "closed_count", "open_count")
 
 
+def closure_warnings(business_rows: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """For each open business, the ``k`` words of its reviews most typical of closed ones.
+
+    ``business_rows`` has business_id and is_open, one row per business.  Copies of a review
+    count once.  A word's score is its count in the business's reviews times its log-odds.
+    """
+    texts = reviews.select("review_id", "business_id", "text").dropna().distinct()
+    side = business_rows.where(F.col("is_open").isin(0, 1)).select("business_id", "is_open")
+    counts = _checkpointed(
+        texts.select("business_id", F.explode(word_tokens("text")).alias("word"))
+        .groupBy("business_id", "word").agg(F.count("*").alias("word_count"))
+        .join(side, "business_id"))
+    sides = counts.groupBy("word").agg(
+        F.sum(F.when(F.col("is_open") == 0, F.col("word_count")).otherwise(0)).alias("closed_count"),
+        F.sum(F.when(F.col("is_open") == 1, F.col("word_count")).otherwise(0)).alias("open_count"))
+    typical = smoothed_log_odds(sides, "closed_count", "open_count").where(
+        F.col("log_odds") > 0).select("word", "log_odds")
+    scored = counts.where(F.col("is_open") == 1).join(typical, "word").withColumn(
+        "score", F.round(F.col("word_count") * F.col("log_odds"), 6))
+    top = top_k_per_group(scored, ["business_id"], [F.col("score").desc(), F.col("word").asc()], k,
+                          spread_col="word")
+    return top.select("business_id", F.col("rank").cast("int").alias("rank"), "word", "word_count",
+                      "log_odds", "score")
+
+
 def star_word_log_odds(reviews: DataFrame) -> DataFrame:
     """Words typical of five-star (positive score) versus one-star reviews."""
     rated = reviews.where(F.col("text").isNotNull() & F.col("stars").isin(5.0, 1.0))

@@ -22,27 +22,37 @@ def feed_path(folder: str, feed: str, fmt: str = "parquet") -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet",
-              mode: str = "PERMISSIVE", infer_schema: bool = False) -> DataFrame:
+              mode: str = "PERMISSIVE", infer_schema: bool = False,
+              renames: dict[str, str] | None = None) -> DataFrame:
     """Read one raw feed with its declared schema.
 
+    ``renames`` maps names of top-level fields in the delivery to the declared names.
     ``fmt='json'`` reads line-delimited JSON (``mode`` is the JSON reader's
     PERMISSIVE, DROPMALFORMED or FAILFAST; ``infer_schema`` infers the schema with
     an extra pass instead of declaring it); for ``tip_lines`` the JSON file's raw
     lines are kept as text with their line numbers, so that the tip parser applies
     the same rules to both formats.
     """
+    renames = renames or {}
+    delivered = {declared: name for name, declared in renames.items()}
+    unknown = delivered.keys() - set(FEED_SCHEMAS[feed].names)
+    if unknown:
+        raise ValueError(f"{feed} has no field {', '.join(sorted(unknown))}")
+    schema = T.StructType([T.StructField(delivered.get(f.name, f.name), f.dataType)
+                           for f in FEED_SCHEMAS[feed]])
     if fmt == "parquet":
-        return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(folder, feed, fmt))
+        return spark.read.schema(schema).parquet(
+            feed_path(folder, feed, fmt)).withColumnsRenamed(renames)
     if fmt == "json":
         path = feed_path(folder, feed, fmt)
         if feed == "tip_lines":
-            return (spark.read.text(path)
+            return (spark.read.text(path, lineSep="\n")
                     .select((F.monotonically_increasing_id()).alias("line_no"),
                             F.col("value").alias("line")))
         reader = spark.read.option("mode", mode)
         if not infer_schema:
-            reader = reader.schema(FEED_SCHEMAS[feed])
-        return reader.json(path)
+            reader = reader.schema(schema)
+        return reader.json(path).withColumnsRenamed(renames)
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
@@ -71,16 +81,30 @@ def parse_tip_lines(tip_lines: DataFrame) -> DataFrame:
         "line_no", "line", F.when(is_one_object(F.col("line")), tip).alias("tip"))
 
 
+def absent_fields(feed: DataFrame) -> list[str]:
+    """Fields, nested ones as ``struct.field``, that no record of ``feed`` holds."""
+    names = [f"{f.name}.{g.name}" if g else f.name for f in feed.schema.fields
+             for g in (f.dataType.fields if isinstance(f.dataType, T.StructType) else [None])]
+    held = feed.agg(*[F.count(F.col(n)).alias(str(i)) for i, n in enumerate(names)]).first()
+    return [n for n, count in zip(names, held) if count == 0]
+
+
 class FeedSet:
-    """The five feeds of one delivery, read lazily with declared schemas."""
+    """The five feeds of one delivery, read lazily with declared schemas.
+
+    ``renames`` maps, by feed, field names of the delivery to the declared names:
+    ``{"members": {"joined_at": "member_since"}}``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
-        self.spark, self.folder, self.fmt = spark, folder, fmt
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
+                 renames: dict[str, dict[str, str]] | None = None):
+        self.spark, self.folder, self.fmt, self.renames = spark, folder, fmt, renames or {}
         self._cache: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_feed(self.spark, self.folder, name, self.fmt)
+            self._cache[name] = read_feed(self.spark, self.folder, name, self.fmt,
+                                          renames=self.renames.get(name))
         return self._cache[name]
 
     @property

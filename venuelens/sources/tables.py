@@ -55,3 +55,15 @@ def row_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     order = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "table_name string, i int")
     return order.join(counted, "table_name", "left").select(
         "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")).orderBy("i")
+
+
+def column_fill(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """(table_name, column_name, row_count, filled) of every column of written tables."""
+    def fill(name: str) -> DataFrame:
+        table = read_table(spark, folder, name)
+        counts = table.agg(F.count("*").alias("row_count"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("filled"))
+            for c in table.columns]).alias("columns"))
+        return counts.select(F.lit(name).alias("table_name"), "row_count", F.inline("columns"))
+    return reduce(DataFrame.unionByName, map(fill, names)).select(
+        "table_name", "column_name", "row_count", "filled")
