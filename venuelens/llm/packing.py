@@ -42,15 +42,16 @@ class WordTokenizer:
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
+        distinct, known = set().union(*words), self.known
+        new = [w for w in distinct if w not in known]
         found = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(
             new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
         # Frequent words come early, so a full memory keeps what it has.
-        if len(self.known) < CACHE_WORDS:
-            self.known |= found
-            found = self.known
+        if len(known) < CACHE_WORDS:
+            known.update(found)
+            found = known
         else:
-            found = {w: found[w] if w in found else self.known[w] for w in set().union(*words)}
+            found.update((w, known[w]) for w in distinct if w in known)
         return [b"".join([found[w] for w in ws]) for ws in words]
 
 
