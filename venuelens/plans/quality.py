@@ -3,9 +3,9 @@
 For each feed, every rule is a conditional count inside one aggregation over the
 feed, plus one distinct-row count for repeats.  Rows are compared through a
 SHA-256 digest of their JSON form (which names every non-null field), so the
-repeat count shuffles 32 bytes per row rather than whole rows with their texts.
-The per-feed rows are unpivoted into (feed, rule, bad_rows, total_rows).  Orphan checks use a semi-join flag
-against the distinct business ids, which are small next to the facts.
+repeat count shuffles digests rather than whole rows with their texts.  Rows are
+counted per business id before unknown ids are looked up, so a busy business costs no
+more than others.  The counts are unpivoted into (feed, rule, bad_rows, total_rows).
 """
 
 from __future__ import annotations
@@ -28,22 +28,26 @@ def _id_rules(c: Column) -> dict[str, Column]:
     return {"null_id": c.isNull(), "padded_id": c.isNotNull() & (c != trim_spaces(c))}
 
 
-def _with_orphan_flag(df: DataFrame, id_col: str, known_ids: DataFrame) -> DataFrame:
-    marked = known_ids.select(F.col("business_id").alias("_known_id"), F.lit(True).alias("_known"))
-    keyed = df.withColumn("_trimmed_id", trim_spaces(id_col))
-    return keyed.join(marked, keyed["_trimmed_id"] == marked["_known_id"], "left").drop(
-        "_known_id").withColumn(
-        "_orphan", F.col("_trimmed_id").isNotNull() & F.col("_known").isNull())
+def _orphans(df: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose business_id is not among ``known_ids``, counted per id first."""
+    counts = df.select(trim_spaces("business_id").alias("business_id")).where(
+        F.col("business_id").isNotNull()).groupBy("business_id").agg(F.count("*").alias("n"))
+    return counts.join(known_ids, "business_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_business"))
 
 
 def _feed_rows(feed: str, df: DataFrame, rules: dict[str, Column],
-               duplicate_of: list[str]) -> DataFrame:
-    """One (feed, rule, bad_rows, total_rows) row per rule, plus duplicate_row."""
+               duplicate_of: list[str], known_ids: DataFrame | None = None) -> DataFrame:
+    """One (feed, rule, bad_rows, total_rows) row per rule, plus duplicate_row and, given
+    ``known_ids``, orphan_business."""
     counts = df.agg(F.count("*").alias("total_rows"),
                     *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
     digest = F.sha2(F.to_json(F.struct(*duplicate_of)), 256).alias("row_digest")
     distinct = df.select(digest).distinct().agg(F.count("*").alias("distinct_rows"))
     stacked = counts.unionByName(distinct, allowMissingColumns=True)
+    if known_ids is not None:
+        stacked = stacked.unionByName(_orphans(df, known_ids), allowMissingColumns=True)
+        rules = rules | {"orphan_business": F.lit(False)}
     both = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     names = list(rules) + ["duplicate_row"]
     values = [F.col(n) for n in rules] + [F.col("total_rows") - F.col("distinct_rows")]
@@ -63,17 +67,15 @@ def feed_validation_report(feeds: FeedSet) -> DataFrame:
     parts = [_feed_rows("business", business, _id_rules(F.col("business_id")),
                         business.columns)]
 
-    review = _with_orphan_flag(feeds.reviews, "business_id", known)
-    parts.append(_feed_rows("review", review, {
-        **_id_rules(F.col("review_id")), "bad_time": _bad_time(F.col("date")),
-        "orphan_business": F.col("_orphan")}, feeds.reviews.columns))
+    parts.append(_feed_rows("review", feeds.reviews, {
+        **_id_rules(F.col("review_id")), "bad_time": _bad_time(F.col("date"))},
+        feeds.reviews.columns, known))
 
     items = split_items("date", ",")
-    checkin = _with_orphan_flag(feeds.checkins, "business_id", known)
-    parts.append(_feed_rows("checkin", checkin, {
+    parts.append(_feed_rows("checkin", feeds.checkins, {
         **_id_rules(F.col("business_id")),
-        "bad_time": F.coalesce(F.exists(items, lambda i: _bad_time(i)), F.lit(False)),
-        "orphan_business": F.col("_orphan")}, feeds.checkins.columns))
+        "bad_time": F.coalesce(F.exists(items, lambda i: _bad_time(i)), F.lit(False))},
+        feeds.checkins.columns, known))
 
     members = feeds.members
     parts.append(_feed_rows("user", members, {
@@ -83,10 +85,9 @@ def feed_validation_report(feeds: FeedSet) -> DataFrame:
     tips = parse_tip_lines(feeds.tip_lines).select(
         "line", F.col("tip.business_id").alias("business_id"), F.col("tip.date").alias("date"),
         F.col("tip").isNull().alias("_bad_json"))
-    tips = _with_orphan_flag(tips, "business_id", known)
     parts.append(_feed_rows("tip", tips, {
         **_id_rules(F.col("business_id")), "bad_time": _bad_time(F.col("date")),
-        "orphan_business": F.col("_orphan"), "bad_json": F.col("_bad_json")}, ["line"]))
+        "bad_json": F.col("_bad_json")}, ["line"], known))
 
     result = parts[0]
     for part in parts[1:]:
