@@ -1,6 +1,6 @@
 import random
 
-from venuelens.llm.passages import PASSAGE, REACH, bands_for, repeated_passages
+from venuelens.llm.passages import PASSAGE, REACH, repeated_passages
 
 
 def words(rng, n):
@@ -34,16 +34,35 @@ def test_near_copies_are_linked(make_docs):
     assert got[2].n_removed > 100 and got[1].n_removed == got[3].n_removed == 0
 
 
-def test_bands_reach_the_recall():
-    for recall in (0.9, 0.98, 0.999):
-        bands = bands_for(0.8, recall)
-        assert 1 - (1 - 0.8) ** bands >= recall > 1 - (1 - 0.8) ** (bands - 1)
+def test_repeated_runs_are_found_from_first_to_last_word(make_docs):
+    rng = random.Random(8)
+    rows, runs = [], []
+    for i in range(0, 200, 2):
+        run = words(rng, (PASSAGE + REACH - 1, 50, 200)[i % 3])
+        before = words(rng, rng.randint(0, 90))
+        rows += [(i, " ".join(words(rng, 30) + run + words(rng, 30))),
+                 (i + 1, " ".join(before + run + words(rng, rng.randint(0, 90))))]
+        runs.append((i + 1, [(len(before), len(run), i)]))
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(make_docs(rows)).collect()}
+    assert {i: p for i, p in got.items() if p} == dict(runs)
+
+
+def test_short_texts_are_compared_whole(make_docs):
+    got = {r.doc_id: r.n_removed for r in repeated_passages(make_docs(
+        [(1, "Call us today"), (2, "call  us today"), (3, "call us"), (4, "call us today or never")])).collect()}
+    assert got == {1: 0, 2: 3, 3: 0, 4: 0}
+
+
+def test_a_text_that_repeats_itself_keeps_one_copy(make_docs):
+    line = words(random.Random(10), 20)
+    got = repeated_passages(make_docs([(1, " ".join(line * 5)), (2, "la " * 100)])).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 80, 2: 100 - PASSAGE}
 
 
 def test_odd_rows(make_docs, odd_rows):
     got = repeated_passages(make_docs(odd_rows)).collect()
     assert len(got) == len(odd_rows)
     removed = {r.doc_id: r.n_removed for r in got}
-    assert removed[6] == 0 and removed[7] > 20_000
-    assert all(n == 0 for i, n in removed.items() if i != 7)
+    assert removed[6] == 0 and removed[7] == 30_000 and removed[5] == 2
+    assert all(n == 0 for i, n in removed.items() if i not in (5, 7))
     assert repeated_passages(make_docs([])).collect() == []

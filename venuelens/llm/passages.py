@@ -1,9 +1,14 @@
-"""Near-duplicate passages across documents, found by MinHash banding.
+"""Passages that repeat or nearly repeat an earlier one, within and across documents.
 
-Line breaks do not tell where a copied passage starts, so paragraphs are cut by content:
-one of ``PASSAGE`` words starts at each word whose shingle hash is the lowest among its
-neighbours.  Copies are cut alike wherever they stand, and every copied run of at least
-``PASSAGE + REACH - 1`` words holds a whole paragraph.
+Line breaks do not tell where a copied passage starts, so windows of ``PASSAGE`` words are
+compared wherever they stand.  First, one window among each ``REACH`` neighbours, chosen by
+its content, is looked up in all texts.  Around those that occur again, every window is
+compared, so that a repeated run is found from its first word to its last.
+
+Near copies need no search of their own.  Two passages whose 5-word shingles have a Jaccard
+similarity of 0.8 differ by no more than one word in about 40, so between the changes they
+share a run of at least ``PASSAGE + REACH - 1`` words, and each such run holds a chosen
+window.  Runs with changed words between them are then joined if they are similar enough.
 """
 
 from __future__ import annotations
@@ -17,148 +22,163 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from venuelens.llm.tables import linked_groups, stored
-from venuelens.llm.windows import RollingHash, lowest_places, mixed, within
+from venuelens.llm.tables import stored
+from venuelens.llm.windows import RollingHash, lowest_places, within
 
 PASSAGE = 16
-REACH = 35
+REACH = 7
 SHINGLE = 5
-PARAGRAPHS = "key long, first int, content long, sketch int, bands array<long>"
-
-
-def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
-    """Fewest bands of ``rows`` MinHash values that join at least ``recall`` of the pairs
-    with that Jaccard similarity.
-
-    One row a band is enough here: copies that are cut alike start with the same shingle,
-    which is part of every band and keeps unrelated paragraphs apart.
-    """
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
+BATCH = 500
 
 
-def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, RollingHash]:
-    """Shingle hashes of all texts in a row, and where each text's words start and end."""
+def _windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, RollingHash]:
+    """Hashes of all windows of the texts in a row, and where each text's words start and end."""
     words = [(t or "").encode().lower().split() for t in texts]
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
     hashes = np.fromiter((h for w in words for h in map(xxh64_intdigest, w, repeat(0))),
                          np.uint64, int(ends[-1]) if len(ends) else 0)
     rolling = RollingHash(hashes)
-    shingles = rolling.all(SHINGLE) if len(hashes) >= SHINGLE else hashes[:0]
-    return shingles, ends - [len(w) for w in words], ends, rolling
+    windows = rolling.all(PASSAGE) if len(hashes) >= PASSAGE else hashes[:0]
+    return windows, ends - [len(w) for w in words], ends, rolling
 
 
-def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """Paragraphs of ``docs`` (key, text): first word, hash of the words, MinHash bands.
+def _chosen(windows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places of the windows that are lowest among `REACH` neighbours.
 
-    ``sketch`` has a bit for each shingle, so each shingle that only one of two paragraphs
-    has changes one bit at most.
+    A text with fewer windows has one, the lowest of them.
     """
-    steps = np.arange(PASSAGE - SHINGLE + 1)
-    salts = mixed(np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    span = PASSAGE + REACH - 1
+    low = lowest_places(windows, REACH)
+    whole = within(starts, ends, span, int(ends[-1])) if len(ends) and ends[-1] >= span else low[:0] > 0
+    found = [low[:len(whole)][whole]]
+    few = (ends - starts >= PASSAGE) & (ends - starts < span)
+    found += [[s + int(np.argmin(windows[s:e - PASSAGE + 1]))] for s, e in zip(starts[few], ends[few])]
+    return np.unique(np.concatenate(found).astype(np.int64))
 
+
+def chosen_windows(texts: DataFrame) -> DataFrame:
+    """(key, first, content) of the chosen windows of ``texts`` (key, text).
+
+    A text under `PASSAGE` words is one window.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                shingles, starts, ends, rolling = _shingles(part["text"].tolist())
-                first = _first_words(shingles, starts, ends)
-                if not len(first):
-                    continue
-                own = np.searchsorted(ends, first, side="right")
-                held = shingles[first[:, None] + steps]
-                lows = np.stack([mixed(held ^ s).min(axis=1) for s in salts], axis=1)
-                keys = mixed(lows + mixed(held[:, :1] ^ salts))
+            for at in range(0, len(batch), BATCH):
+                part = batch.iloc[at:at + BATCH]
+                windows, starts, ends, rolling = _windows(part["text"].tolist())
+                first = _chosen(windows, starts, ends)
+                short = np.flatnonzero((ends > starts) & (ends - starts < PASSAGE))
+                own = np.concatenate([np.searchsorted(ends, first, side="right"), short])
                 yield pd.DataFrame({
-                    "key": part["key"].to_numpy()[own], "first": (first - starts[own]).astype("int32"),
-                    "content": rolling.of(first, first + PASSAGE).view(np.int64),
-                    "sketch": np.bitwise_or.reduce(np.int32(1) << (held % np.uint64(31)).astype(
-                        np.int32), axis=1), "bands": list(keys.view(np.int64))})
+                    "key": part["key"].to_numpy()[own],
+                    "first": np.concatenate([first - starts[own[:len(first)]], 0 * short]).astype("int32"),
+                    "content": np.concatenate([windows[first], rolling.of(
+                        starts[short], ends[short])]).view(np.int64)})
 
-    return docs.mapInPandas(cut, PARAGRAPHS)
+    return texts.mapInPandas(cut, "key long, first int, content long")
 
 
-def _first_words(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Places where a paragraph starts: lowest among `REACH` places that could start one.
+def windows_around(texts: DataFrame) -> DataFrame:
+    """All windows less than `REACH` words from one at ``firsts``, with their length."""
+    near = np.arange(1 - REACH, REACH)
 
-    A text with room for fewer places has one paragraph, at the lowest of them.
-    """
-    span = PASSAGE + REACH - 1
-    low = lowest_places(shingles, REACH)
-    whole = within(starts, ends, span, int(ends[-1])) if len(ends) and ends[-1] >= span else low[:0] > 0
-    found = [low[:len(whole)][whole]]
-    short = (ends - starts >= PASSAGE) & (ends - starts < span)
-    found += [[s + int(np.argmin(shingles[s:e - PASSAGE + 1]))]
-              for s, e in zip(starts[short], ends[short])]
-    return np.unique(np.concatenate(found).astype(np.int64))
-
-
-def _held_shingles(texts: DataFrame) -> DataFrame:
-    """(content, shingles) of the paragraphs at ``firsts`` in each text."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, firsts, contents in zip(batch["text"], batch["firsts"], batch["contents"]):
-                shingles = _shingles([text])[0].view(np.int64)
-                yield pd.DataFrame({"content": contents, "shingles": [
-                    shingles[f:f + PASSAGE - SHINGLE + 1] for f in firsts]})
+            for doc_id, key, text, firsts in zip(batch["doc_id"], batch["key"], batch["text"], batch["firsts"]):
+                windows, _, ends, rolling = _windows([text])
+                if not len(windows):
+                    windows = rolling.of(np.array([0]), ends)
+                places = np.unique(np.asarray(firsts)[:, None] + near)
+                places = places[(places >= 0) & (places < len(windows))]
+                yield pd.DataFrame({
+                    "doc_id": pd.Series([None if pd.isna(doc_id) else int(doc_id)] * len(places), dtype="Int64"),
+                    "key": key, "first": places.astype("int32"), "n_words": min(PASSAGE, int(ends[-1])),
+                    "content": windows[places].view(np.int64)})
+
+    # As text, ids stay exact next to null ones.
+    return texts.select(F.col("doc_id").cast("string"), "key", "text", "firsts").mapInPandas(
+        read, "doc_id long, key long, first int, n_words int, content long")
 
-    return texts.mapInPandas(read, "content long, shingles array<long>")
 
+def joined_runs(first: np.ndarray, other: np.ndarray, source: np.ndarray, length: int,
+                similarity: float) -> list[tuple[int, int, int]]:
+    """The runs (first word, end, a window's row) that a text's repeated windows make.
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.98) -> DataFrame:
+    A window of ``length`` words at ``first`` stands at ``other`` in the text ``source``.
+    Windows that lie alike in both texts make a run.  Two runs from one text are joined over
+    the words between them if the shingles of the whole have at least that similarity.
+    """
+    new = np.flatnonzero((np.diff(first) > length) | (np.diff(other - first) != 0)
+                         | (source[1:] != source[:-1])) + 1
+    runs: list[list[int]] = []
+    latest: dict[int, list[int]] = {}
+    for a, b in zip([0, *new], [*new, len(first)]):
+        start, end, there = int(first[a]), int(first[b - 1]) + length, int(other[a])
+        shared, there_end = max(1, end - start - SHINGLE + 1), there + end - start
+        run = latest.get(source[a])
+        if run and start >= run[1] and there >= run[3]:
+            both = run[4] + shared
+            either = end - run[0] + there_end - run[2] - 2 * (SHINGLE - 1) - both
+            if both >= similarity * either:
+                run[1], run[3], run[4] = end, there_end, both
+                continue
+        latest[source[a]] = [start, end, there, there_end, shared, int(a)]
+        runs.append(latest[source[a]])
+    return [(run[0], run[1], run[5]) for run in runs]
+
+
+def _removals(key: int, length: int, first: np.ndarray, other: np.ndarray, source: np.ndarray,
+              similarity: float) -> list[dict[str, int]]:
+    """A text's removals in order, none overlapping another or the words that they repeat."""
+    found: list[dict[str, int]] = []
+    done = 0
+    for start, end, row in joined_runs(first, other, source, length, similarity):
+        start = max(start, done, int(other[row]) + length if source[row] == key else 0)
+        if start >= end:
+            continue
+        if found and start == done and source[found[-1]["row"]] == source[row]:
+            found[-1]["n_words"] += end - start
+        else:
+            found.append({"first_word": start, "n_words": end - start, "row": row})
+        done = end
+    return found
+
+
+def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """For every row of ``docs`` (doc_id, text), the passages that repeat an earlier one.
 
-    Paragraphs are linked when their word shingles have at least that Jaccard similarity;
-    of each connected group the paragraph with the smallest (doc_id, place) stays, and the
-    others are removals.  Returns doc_id, ``passages`` (array of first_word, n_words and
-    component_id, the doc_id whose paragraph stays) and ``n_removed`` words; overlapping
-    paragraphs count once.  Texts under `PASSAGE` words and null texts have no passages;
+    Of equal windows the one with the smallest (doc_id, place) stays, and the others are
+    removals, with the changed words between them where the passages still have that
+    similarity.  Returns doc_id, ``passages`` (array of first_word, n_words and component_id,
+    the doc_id whose passage stays), which do not overlap, and ``n_removed``, their words.
+    Texts under `PASSAGE` words are compared whole; null and blank texts have no passages;
     repeated rows and rows without an id are kept.
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    cut = stored(paragraphs(rows.select("key", "text"), bands_for(similarity, recall)), "paragraphs")
-    kinds = stored(cut.groupBy("content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one"),
-        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "different-paragraphs")
-    links = stored(_similar(kinds, rows.select("key", "text"), similarity), "paragraph-links")
-    joined = linked_groups(links).select(F.col("id").alias("content"), F.col("group").alias("joined"))
-    groups = stored(kinds.select("content", "n").join(joined, "content", "left").where(
-        "n > 1 or joined is not null").select(
-        "content", F.coalesce("joined", "content").alias("group")), "paragraph-groups")
-
-    found = stored(cut.select("key", "first", "content").join(groups, "content").join(
-        rows.select("key", "doc_id"), "key").select("doc_id", "key", "first", "group"), "repeats")
-    stays = found.groupBy("group").agg(F.min(F.struct("doc_id", "key", "first")).alias("stays"))
-    removed = found.join(stays, "group").where(~F.struct("doc_id", "key", "first").eqNullSafe(
-        F.col("stays"))).groupBy("key").agg(F.sort_array(F.collect_set(F.struct(
-            F.col("first").alias("first_word"), F.lit(PASSAGE).alias("n_words"),
-            F.col("stays.doc_id").alias("component_id")))).alias("passages"))
-    # Sorted by place, each passage adds the words after the end of the one before.
-    words = F.aggregate("passages", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, p: F.struct(
-        (a["n"] + p["first_word"] + p["n_words"] - F.greatest(a["end"], p["first_word"])).alias("n"),
-        (p["first_word"] + p["n_words"]).alias("end")), lambda a: a["n"])
+    chosen = stored(chosen_windows(rows.select("key", "text")), "chosen-windows")
+    again = chosen.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
+    places = stored(chosen.join(again, "content").groupBy("key").agg(
+        F.collect_set("first").alias("firsts")), "repeated-places")
+    windows = stored(windows_around(rows.join(places, "key").dropDuplicates(["key"])), "windows")
+    stays = windows.groupBy("content").agg(F.count("*").alias("n"), F.min(
+        F.struct("doc_id", "key", "first")).alias("stays")).where("n > 1").select("content", "stays")
+    found = windows.join(stays, "content").where(~F.struct("doc_id", "key", "first").eqNullSafe(
+        F.col("stays"))).groupBy("key").agg(F.max("n_words").alias("length"), F.sort_array(
+            F.collect_list(F.struct("first", F.col("stays.first").alias("other"), F.col(
+                "stays.key").alias("source"), F.col("stays.doc_id").alias("doc_id")))).alias("found"))
+
+    @F.pandas_udf("array<struct<first_word:int,n_words:int,row:int>>")
+    def removals(key: pd.Series, length: pd.Series, first: pd.Series, other: pd.Series,
+                 source: pd.Series) -> pd.Series:
+        return pd.Series([_removals(*row, similarity) for row in zip(key, length, first, other, source)],
+                         dtype=object)
+
+    removed = found.select("key", F.col("found.doc_id").alias("ids"), removals(
+        "key", "length", "found.first", "found.other", "found.source").alias("runs")).select(
+        "key", F.transform("runs", lambda r: F.struct(
+            r["first_word"].alias("first_word"), r["n_words"].alias("n_words"),
+            F.get("ids", r["row"]).alias("component_id"))).alias("passages"))
+    n_removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["n_words"])
     return rows.select("doc_id", "key").join(removed, "key", "left").select(
-        "doc_id", F.coalesce(words, F.lit(0)).cast("long").alias("n_removed"),
+        "doc_id", F.coalesce(n_removed, F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("passages", F.array()).alias("passages"))
-
-
-def _similar(kinds: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b), a < b, of different paragraphs with at least that Jaccard similarity."""
-    keyed = kinds.select("content", "sketch", F.explode("bands").alias("value"))
-    crowd = keyed.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    shared = stored(keyed.join(crowd, "value"), "shared-bands")
-    left = shared.select("value", F.col("content").alias("a"), F.col("sketch").alias("ta"))
-    right = shared.select("value", F.col("content").alias("b"), F.col("sketch").alias("tb"))
-    # Sets of n shingles this similar differ in no more than this many.
-    differ = int((1 - similarity) / (1 + similarity) * 2 * (PASSAGE - SHINGLE + 1) + 1e-9)
-    near = F.bit_count(F.col("ta").bitwiseXOR(F.col("tb"))) <= differ
-    pairs = stored(left.join(right, "value").where((F.col("a") < F.col("b")) & near).select(
-        "a", "b").distinct(), "paragraph-pairs")
-    wanted = pairs.select(F.col("a").alias("content")).unionByName(
-        pairs.select(F.col("b").alias("content"))).distinct()
-    places = kinds.select("content", "one.*").join(wanted, "content").groupBy("key").agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("content").alias("contents"))
-    held = stored(_held_shingles(texts.join(places, "key").dropDuplicates(["key"])), "shingles")
-    both = pairs.join(held.select(F.col("content").alias("a"), F.col("shingles").alias("sa")), "a").join(
-        held.select(F.col("content").alias("b"), F.col("shingles").alias("sb")), "b")
-    return both.where(F.size(F.array_intersect("sa", "sb"))
-                      >= similarity * F.size(F.array_union("sa", "sb"))).select("a", "b")
