@@ -47,6 +47,20 @@ def test_repeated_runs_are_found_from_first_to_last_word(make_docs):
     assert {i: p for i, p in got.items() if p} == dict(runs)
 
 
+def test_every_passage_with_few_changes_is_found_whole(make_docs):
+    rng = random.Random(9)
+    rows, lengths = [], {}
+    for i in range(0, 600, 2):
+        passage = words(rng, rng.randint(60, 240))
+        near = list(passage)
+        for at in range(rng.randint(25, 30), len(near) - 25, 50):
+            near[at:at + 1] = rng.choice([["changed"], [], [near[at], "added"]])
+        rows += [(i, " ".join(words(rng, 40) + passage)), (i + 1, " ".join(near + words(rng, 40)))]
+        lengths[i + 1] = [(0, len(near), i)]
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(make_docs(rows)).collect()}
+    assert {i: p for i, p in got.items() if p} == lengths
+
+
 def test_short_texts_are_compared_whole(make_docs):
     got = {r.doc_id: r.n_removed for r in repeated_passages(make_docs(
         [(1, "Call us today"), (2, "call  us today"), (3, "call us"), (4, "call us today or never")])).collect()}
