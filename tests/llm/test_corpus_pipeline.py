@@ -57,3 +57,14 @@ def test_run_packs_what_is_left(spark, corpus):
     assert got.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
     ids = np.frombuffer(got.where("doc_id = 200").orderBy("piece").first().ids, "<u4")
     assert len(ids) > 100 and ids[-1] == 0
+
+
+def test_documents_delivered_twice_stay_once_and_whole(spark):
+    rng = random.Random(12)
+    twice, nameless, other = words(rng, 120), words(rng, 120), words(rng, 120)
+    docs = spark.createDataFrame([(1, twice), (1, twice), (None, nameless), (None, nameless), (None, other)],
+                                 "doc_id long, text string").repartition(3)
+    single = corpus_pipeline.near_duplicates(spark, docs, "")
+    cut = corpus_pipeline.repeated_strings(spark, single, "")
+    expected = sorted([twice, nameless, other])
+    assert sorted(r.text for r in single.collect()) == sorted(r.text for r in cut.collect()) == expected

@@ -101,21 +101,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3,
-                          max_bits: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
-
-    Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
-    ``component_id`` is the smallest doc_id that links lead to.  Links are sought between
-    distinct fingerprints, so copies cost nothing.  Null and empty texts have fingerprint
-    0 and are linked like any other; a null doc_id is kept but names no component; an
-    empty table gives no rows.
-    """
+def _linked_rows(docs: DataFrame, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """Every row's doc_id, text hash ``content``, fingerprint, group ``linked`` and component_id."""
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, words_per_shingle) for t in texts], dtype="int64")
 
-    prints = stored(docs.select("doc_id", hashed("text").alias("fingerprint")), "simhash")
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("content"),
+                                hashed("text").alias("fingerprint")), "simhash")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = stored(fingerprint_links(classes, max_bits), "simhash-links")
     groups = linked_groups(links).select(
@@ -123,16 +116,40 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3,
     grouped = classes.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("linked", "fingerprint").alias("linked"))
     lowest = grouped.groupBy("linked").agg(F.min("first_id").alias("component_id"))
-    return prints.join(grouped.join(lowest, "linked").select("fingerprint", "component_id"),
-                       "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(grouped.join(lowest, "linked").select("fingerprint", "linked", "component_id"),
+                       "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3,
+                          max_bits: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
+
+    Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
+    ``component_id`` is the smallest doc_id that links lead to.  Links are sought between
+    distinct fingerprints, so copies cost nothing.  Null and empty texts have fingerprint
+    0 and are linked like any other; a null doc_id is kept but names no component; an
+    empty table gives no rows.
+    """
+    return _linked_rows(docs, words_per_shingle, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the row with the smallest doc_id of each near-duplicate group.
+    """``docs`` with exactly one row of each near-duplicate group.
 
-    Of rows that repeat that id with one text, one stays.  Rows without an id stay, except
-    next to rows with one in their group, whose place they don't take.
+    The row with the smallest doc_id stays, or one without an id if the group has no other.
+    Of several such rows, one with the smallest text hash stays; rows that repeat both id
+    and text count as one.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["doc_id"]), "left_semi")
+    rows = _linked_rows(docs, words_per_shingle, max_bits)
+    stay = stored(rows.groupBy("linked", "doc_id", "content").agg(F.count("*").alias("times")).groupBy(
+        "linked").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content", "times"))
+                      .alias("stays")).select("stays.*"), "simhash-stays")
+    text_hash = F.xxhash64(docs["text"])
+
+    def chosen(stays: DataFrame) -> DataFrame:
+        return docs.join(stays, docs["doc_id"].eqNullSafe(stays["doc_id"])
+                         & (text_hash == stays["content"]), "left_semi")
+
+    repeated = chosen(stay.where("times > 1")).withColumn("_content", F.xxhash64("text"))
+    return chosen(stay.where("times = 1")).unionByName(
+        repeated.dropDuplicates(["doc_id", "_content"]).drop("_content"))
