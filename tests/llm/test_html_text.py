@@ -24,6 +24,17 @@ def test_frame_elements_and_classes_go(spark):
     assert (got.page_id, got.text) == (1, "Head line\nBody text.")
 
 
+def test_class_words_of_whole_pages_and_articles_keep_their_text(spark):
+    pages = [
+        '<body class="home has-sidebar"><article class="post comments-open"><header class="entry-header">'
+        '<h1>Head</h1></header><p>Body of it.</p><div class="share">Tell all</div></article></body>',
+        '<div class="with-sidebar"><p>A long story, told in full.</p><div class="sidebar">Links</div></div>',
+        '<header><h1>Site</h1></header><article><p>Text</p></article>']
+    got = main_text(make(spark, [(i, f"http://s{i}.example/", p) for i, p in enumerate(pages)])).collect()
+    assert {r.page_id: r.text for r in got} == {
+        0: "Head\nBody of it.", 1: "A long story, told in full.", 2: "Text"}
+
+
 def test_what_recurs_on_a_site_goes(spark):
     """Boxes without telling names are only known by standing on every page."""
     rng = random.Random(1)

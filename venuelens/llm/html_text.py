@@ -44,6 +44,8 @@ FRAME_WORDS = frozenset(
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "popup promo promoted related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Elements that hold a page or its article, whatever words their classes have.
+WHOLE = frozenset("html body main article".split())
 STYLES = ("page long, blocks array<struct<path:string,content:long>>, "
           "elements array<struct<path:string,make:long>>")
 
@@ -54,14 +56,14 @@ def site_of(url: str) -> Column:
                             r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)", 1)
 
 
-def _style(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's style and whether it belongs to the frame by its name or classes."""
+def _style(name: str, attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's style and the `FRAME_WORDS` among its classes, id and role."""
     if not attributes:
-        return name, name in FRAME_TAGS
+        return name, frozenset()
     found = [(k.lower(), a or b or c) for k, a, b, c in CLASSES.findall(attributes)]
     words = {w for _, v in found for w in re.split(r"[^a-z]+", v.lower())}
     shown = " ".join(v for k, v in found if k == "class")
-    return (f"{name}.{shown}" if shown else name), name in FRAME_TAGS or bool(words & FRAME_WORDS)
+    return (f"{name}.{shown}" if shown else name), FRAME_WORDS & words
 
 
 def _hash(text: str) -> int:
@@ -75,19 +77,25 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
     hash of the styles of its children in order).  Character references are decoded and
     white space becomes single spaces.  Tags may be unclosed or stray: an end tag closes
     up to its element or is ignored, and a new paragraph, item, row or cell ends the last.
+
+    `FRAME_TAGS` and elements with `FRAME_WORDS` are the frame.  The words don't count for
+    `WHOLE` elements and those with most of the page's text; an article's header is its own.
     """
     source = source or ""
-    blocks: list[tuple[str, int, str, bool]] = []
+    blocks: list[tuple[str, int, str, tuple[int, ...]]] = []
+    held = [0]                       # characters in frame tags, then in each element with frame words
     elements: list[tuple[str, int]] = []
-    open_: list[tuple[str, str, bool, list[str]]] = [("", "", False, [])]
+    open_: list[tuple[str, str, tuple[int, ...], list[str]]] = [("", "", (), [])]
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, path, frame, _ = open_[-1]
-            blocks.append((path, _hash(text), text, frame))
+            _, path, frames, _ = open_[-1]
+            blocks.append((path, _hash(text), text, frames))
+            for i in frames:
+                held[i] += len(text)
 
     def close(depth: int) -> None:
         elements.extend((path, _hash(" ".join(children))) for _, path, _, children in open_[depth:]
@@ -123,13 +131,23 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
                         break
                     if open_[i][0] not in CLOSED_WITH:
                         break
-            style, frame = _style(name, attributes)
+            style, words = _style(name, attributes)
+            frames, by_name = open_[-1][2], name in FRAME_TAGS
+            if (name == "header" or "header" in words) and any(e[0] == "article" for e in open_):
+                words, by_name = words - {"header"}, by_name and name != "header"
+            if by_name:
+                frames = (*frames, 0) if 0 not in frames else frames
+            elif words and name not in WHOLE:
+                frames = (*frames, len(held))
+                held.append(0)
             open_[-1][3].append(style)
-            open_.append((name, f"{open_[-1][1]}/{style}", frame or open_[-1][2], []))
+            open_.append((name, f"{open_[-1][1]}/{style}", frames, []))
     pieces.append(source[at:])
     flush()
     close(1)
-    return blocks, elements
+    half = sum(len(text) for _, _, text, _ in blocks) / 2
+    return [(path, content, text, any(i == 0 or held[i] <= half for i in frames))
+            for path, content, text, frames in blocks], elements
 
 
 def page_styles(pages: DataFrame) -> DataFrame:
