@@ -68,3 +68,12 @@ def test_documents_delivered_twice_stay_once_and_whole(spark):
     cut = corpus_pipeline.repeated_strings(spark, single, "")
     expected = sorted([twice, nameless, other])
     assert sorted(r.text for r in single.collect()) == sorted(r.text for r in cut.collect()) == expected
+
+
+def test_leaks_without_an_id_go_and_clean_rows_stay(spark, corpus):
+    folder, _ = corpus
+    rng = random.Random(13)
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    clean = words(rng, 60)
+    docs = spark.createDataFrame([(None, f"{words(rng, 40)} {item}"), (None, clean)], "doc_id long, text string")
+    assert [r.text for r in corpus_pipeline.benchmark_leaks(spark, docs, folder).collect()] == [clean]

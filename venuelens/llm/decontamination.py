@@ -100,6 +100,19 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words_per_shin
     exactly those words.  Null and empty texts match nothing, null ids are carried, and
     repeated rows count as one.
     """
+    return _found_items(docs, benchmark, words_per_shingle, least_similarity).select(
+        "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, known by doc_id and text."""
+    leaks = _found_items(docs, benchmark, 5, 0.8).select(F.col("key").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["leak"], "left_anti")
+
+
+def _found_items(docs: DataFrame, benchmark: DataFrame, words_per_shingle: int,
+                 least_similarity: float) -> DataFrame:
+    """(key, doc_id, item_id, best) of `contaminated_documents`; ``key`` hashes doc_id and text."""
     items = benchmark.select("item_id", shingle_hashes(F.col("text"), words_per_shingle).alias(
         "item")).where(F.size("item") > 0)
     places = items.select(F.size("item").alias("length"), F.posexplode("item").alias("at", "h")
@@ -132,5 +145,4 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words_per_shin
     scored = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"))).alias("best")
     return scored.where(F.col("similarity") >= least_similarity).groupBy(
-        "key", "doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))
+        "key", "doc_id", "item_id").agg(best)
