@@ -3,7 +3,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from venuelens.llm.decontamination import (RADIUS, contaminated_documents, fingerprint_matches)
+from venuelens.llm.decontamination import (RADIUS, contaminated_documents, fingerprint_matches,
+                                           simhash_of)
 
 ITEMS = "item_id long, text string, key string, value string, block string"
 
@@ -63,6 +64,17 @@ def test_every_fingerprint_within_the_radius_is_joined(spark):
     assert sorted((r.window_print % (1 << 64), r.item_print % (1 << 64)) for r in got) == expected
 
 
+def test_similar_windows_are_within_the_radius(spark):
+    rng = random.Random(10)
+    rows = []
+    for _ in range(3000):                        # 40 of 45 shingles in common: similarity 0.8
+        a = [rng.getrandbits(64) - (1 << 63) for _ in range(50)]
+        rows.append((a[:45], a[5:]))
+    apart = F.bit_count(simhash_of(F.col("a")).bitwiseXOR(simhash_of(F.col("b"))))
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    assert pairs.where(apart > RADIUS).count() <= 0.003 * len(rows)
+
+
 def test_odd_rows(spark, make_docs, odd_rows):
     benchmark = spark.createDataFrame([(1, "one two", None, None, None), (2, "a" * 5000, None, None, None),
                                        (3, None, None, None, None)], ITEMS)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from venuelens.llm.tables import stored
 
 BLOCK_BITS = 16
-BLOCK_RADIUS = 3                     # 4 blocks: every pair up to 4 * 3 + 3 = 15 bits apart
-RADIUS = 4 * BLOCK_RADIUS + 3
+BLOCK_RADIUS = 4                     # 4 blocks: every pair up to 4 * 4 + 3 = 19 bits apart
+RADIUS = 4 * BLOCK_RADIUS + 3        # under 0.1% of pairs with similarity 0.8 are further apart
 NEAR_ZERO = [sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1)
              for bits in combinations(range(BLOCK_BITS), n)]
 
