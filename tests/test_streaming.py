@@ -108,12 +108,12 @@ def test_weekly_counts_keep_reviews_however_late(spark, source, tmp_path):
 
 
 def test_only_whole_lines_are_tips(spark):
-    """Blank lines, text after an object and second objects; all made up for the test."""
+    """Blank lines, text or brackets after an object and second objects; all made up for the test."""
     whole = '{"business_id": "b", "text": "t"}'
     lines = [whole, "", "  ", whole + " junk", whole + whole, whole + ", " + whole, "[" + whole + "]", "null",
-             whole[:-3], "{'business_id': 'b'}"]
+             whole[:-3], "{'business_id': 'b'}", whole + "]", whole + "] and more", whole + ",", whole + "]]"]
     good, bad = stream_tips.split_tip_lines(spark.createDataFrame(list(enumerate(lines)), TIP_LINES_FEED))
     assert sorted(r.line_no for r in good.collect()) == [0, 9]
-    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 8]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 8, 10, 11, 12, 13]
     table = clean_tips(spark.createDataFrame(list(enumerate(lines)), TIP_LINES_FEED)).collect()
-    assert len(table) == 9 and sum(r.business_id == "b" for r in table) == 2
+    assert len(table) == 13 and sum(r.business_id == "b" for r in table) == 2

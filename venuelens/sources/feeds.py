@@ -56,16 +56,22 @@ def read_feed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet",
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
+# Follows a line when the line is checked; a reader that stops early never sees it.
+END_OF_LINE = "end of line"
+
+
 def is_one_object(line: Column) -> Column:
     """Whether a line is one complete JSON object and nothing else.
 
-    The JSON reader stops after the first value of a line; inside brackets, text or a
-    second object after it makes the array invalid or longer.
+    The JSON reader stops after the first complete value.  So the line is read as the first
+    item of an array whose second and last item marks its end: text, a bracket or a second
+    object after the first one hides the marker, moves it or makes the array invalid.
     """
-    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")),
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_OF_LINE}":"here"}}]')),
                         T.ArrayType(T.MapType(T.StringType(), T.StringType())),
                         {"allowSingleQuotes": "true"})
-    return F.coalesce((F.size(items) == 1) & F.get(items, 0).isNotNull(), F.lit(False))
+    ended = F.try_element_at(F.get(items, 1), F.lit(END_OF_LINE)) == "here"
+    return F.coalesce((F.size(items) == 2) & F.get(items, 0).isNotNull() & ended, F.lit(False))
 
 
 def parse_tip_lines(tip_lines: DataFrame) -> DataFrame:
