@@ -1,7 +1,8 @@
 """The corpus jobs: each takes a session and the folder of the corpus tables.
 
 Tables are Parquet: ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
+``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and ``embeddings``
+(vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.llm.centroids import cluster_vectors, whole_vectors
+from venuelens.llm.combination_packing import pack_combinations, tokenized_texts
 from venuelens.llm.decontamination import contaminated_documents
+from venuelens.llm.fill_in_middle import fill_in_middle, original_text
 from venuelens.llm.fingerprints import edit_fingerprints, hex_fingerprint
 from venuelens.llm.html_text import main_text
 from venuelens.llm.packing import pack_pieces, tokenized_pieces
@@ -31,9 +35,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in ``folder``, by default the word-level one in the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +119,24 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of every document that nearly repeat an earlier document's."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight k-means clusters of the embeddings with 64 components, in steps of 1/1024."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", dimensions=64, scale=1024)
+    return cluster_vectors(vectors, clusters=8, rounds=10, seed=3).withColumnRenamed("id", "vec_id")
+
+
+def pack_corpus_exactly(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of 1024 without padding, with checksums of the ids."""
+    texts = tokenized_texts(_table(spark, folder, "documents"), tokenizer_file(tokenizer_folder, "byte_bpe_50k.json"))
+    return pack_combinations(texts, window=1024).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def rearrange_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents cut for fill-in-the-middle training, with hashes of the output and of the
+    text that is got back from it."""
+    return fill_in_middle(_table(spark, folder, "documents"), seed=42).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(), 256).alias("restored_sha256"))
