@@ -8,7 +8,6 @@ their rank among pieces of their length.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,10 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.llm.byte_pairs import WordEncoder
 from venuelens.llm.tables import running_rank, stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 RANK_BUCKETS = 256
 
 
@@ -30,22 +30,18 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join characters across it, a text's
     ids are its words' ids in a row.  Words are cut at spaces and line feeds only; other
-    white space stays inside a word and is handled by the tokenizer.
+    white space stays inside a word and is handled by the encoder.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.encoder = WordEncoder(definition)
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         distinct, known = set().union(*words), self.known
-        new = [w for w in distinct if w not in known]
-        found = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(
-            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        found = self.encoder.ids([w for w in distinct if w not in known])
         # Frequent words come early, so a full memory keeps what it has.
         if len(known) < CACHE_WORDS:
             known.update(found)
@@ -165,17 +161,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     length, however many pieces there are.
     """
     spark = pieces.sparkSession
-    kept = stored(pieces.withColumn(
-        "_b", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS))), "pieces")
+    kept = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces", compression="zstd")
     counts = {r[0]: r[1] for r in kept.groupBy("length").count().collect()}
     runs = spark.createDataFrame(
         plan_packing(counts, capacity),
         "_length long, _first long, _n long, sequence_id long, offset long")
-    ranked = running_rank(kept, ["length"], "_b", [F.col("doc_id"), F.col("piece")],
-                          "_rank", "_total")
+    # Only lengths are ranked; what else a piece holds, its ids for one, moves once.
+    lengths = kept.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(RANK_BUCKETS)).alias("_b"))
+    ranked = running_rank(lengths, ["length"], "_b", [F.col("_row")], "_rank", "_total")
     placed = ranked.join(F.broadcast(runs), (F.col("length") == F.col("_length"))
                          & (F.col("_rank") >= F.col("_first"))
-                         & (F.col("_rank") < F.col("_first") + F.col("_n")))
-    return placed.select(*pieces.columns,
-                         (F.col("sequence_id") + F.col("_rank") - F.col("_first"))
-                         .alias("sequence_id"), "offset")
+                         & (F.col("_rank") < F.col("_first") + F.col("_n"))).select(
+        "_row", (F.col("sequence_id") + F.col("_rank") - F.col("_first")).alias("sequence_id"), "offset")
+    return kept.join(placed, "_row").select(*pieces.columns, "sequence_id", "offset")
