@@ -52,6 +52,23 @@ def test_each_stage_takes_effect(spark, corpus):
     assert set(cut) - set(clean) == {220}
 
 
+def test_empty_documents_and_clashing_columns_pass_all_stages(spark, corpus, tmp_path):
+    folder, _ = corpus
+    full = spark.read.parquet(f"{folder}/documents.parquet").withColumns(
+        {c: F.lit(c) for c in ("_g", "tail_probability", "fingerprint", "row", "_row", "whole", "length")})
+    for docs in (full, full.limit(0)):
+        expected = docs.columns
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder).cache()
+            assert docs.columns == expected, name
+        assert docs.where("_g != '_g' OR tail_probability != 'tail_probability'").isEmpty()
+        corpus_pipeline.packing(spark, docs, folder).collect()
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    full.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_run_packs_what_is_left(spark, corpus):
     got = corpus_pipeline.run(spark, corpus[0])
     assert got.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048

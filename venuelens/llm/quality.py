@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -140,7 +140,8 @@ def _telling_features(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
 def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
     """Fit on at most ``max_rated`` rows of ``ratings`` (doc_id, grade from 0), drawn by hash.
 
-    Ratings without an id, grade or document are skipped.
+    Ratings without an id, grade or document are skipped; an id that repeats counts once.
+    Without any documents the model is empty: there is nothing to grade.
     """
     drawn = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).where(
         F.col("doc_id").isNotNull() & F.col("grade").isNotNull()).orderBy(
@@ -155,19 +156,18 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
                                 "amounts": [a.astype("<f4").tobytes() for _, a in found]})
 
     # At most max_rated ids, so the rated side is small at any corpus size.
-    rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(
+        F.min(F.struct("text", "grade")).alias("rated")).select("rated.*")
+    rated = texts.mapInPandas(
         features, "grade int, slots binary, amounts binary").toArrow()
+    if not len(rated) and docs.isEmpty():
+        return OrdinalModel(np.zeros(DIMENSIONS, np.float32), np.zeros(1))
     rows = [(np.frombuffer(s.as_buffer(), "<i4"), np.frombuffer(a.as_buffer(), "<f4"))
             for s, a in zip(rated["slots"], rated["amounts"])]
     return fit_ordinal(rows, rated["grade"].to_numpy().astype(np.int64))
 
 
-def with_grades(docs: DataFrame, model: OrdinalModel, least_grade: int) -> DataFrame:
-    """``docs`` with its rows' expected_grade and tail_probability, P(grade >= least_grade).
-
-    Whole texts are graded, null and empty ones as blank text.  Rows with null or repeated
-    ids are graded like others; an empty table gives no rows.
-    """
+def _grader(docs: DataFrame, model: OrdinalModel, least_grade: int) -> Callable[[str], Column]:
     shared = docs.sparkSession.sparkContext.broadcast(model)   # DIMENSIONS weights, 4 MB
 
     @F.pandas_udf("expected_grade double, tail_probability double")
@@ -178,6 +178,22 @@ def with_grades(docs: DataFrame, model: OrdinalModel, least_grade: int) -> DataF
                               for s, a in map(text.of, batch)]).reshape(len(batch), -1)
             yield pd.DataFrame({"expected_grade": tails.sum(axis=1),
                                 "tail_probability": tails[:, least_grade - 1]})
+    return grade
+
+
+def with_grades(docs: DataFrame, model: OrdinalModel, least_grade: int) -> DataFrame:
+    """``docs`` with its rows' expected_grade and tail_probability, P(grade >= least_grade).
+
+    Columns of these names are replaced.  Whole texts are graded, null and empty ones as
+    blank text.  Rows with null or repeated ids are graded like others; an empty table
+    gives no rows.
+    """
+    own = "_" + "_".join(docs.columns)                         # a name that no column has
+    rest = [F.col(c) for c in docs.columns if c not in ("expected_grade", "tail_probability")]
+    return docs.select(*rest, _grader(docs, model, least_grade)("text").alias(own)).select(*rest, F.col(f"{own}.*"))
+
 
-    rest = [F.col(c) for c in docs.columns if c not in ("expected_grade", "tail_probability", "_g")]
-    return docs.select(*rest, grade("text").alias("_g")).select(*rest, "_g.*")
+def graded_at_least(docs: DataFrame, model: OrdinalModel, least_grade: int) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are more likely than not to have
+    ``least_grade`` or a higher one (see `with_grades`)."""
+    return docs.where(_grader(docs, model, least_grade)("text").getField("tail_probability") >= 0.5)
