@@ -3,17 +3,21 @@
 Five stages run in order, each on the Parquet table that the one before it wrote.  A
 document leaves the corpus when it is graded poor or toxic, nearly repeats another or
 holds a benchmark item; strings that occur in several documents are cut out.
+
+Null and empty texts are graded like blank ones; those that stay are copies of each other,
+so one of them is left, and it is packed as a single closing token.  Rows without an id are
+treated like others.  An empty table of documents gives no rows.  Further columns of the
+documents are carried along to the packing, whatever their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelens.llm.decontamination import without_items
 from venuelens.llm.jobs import GOOD, SEQUENCE_TOKENS, fit_quality, tokenizer_file
 from venuelens.llm.packing import pack_pieces, tokenized_pieces
-from venuelens.llm.quality import with_grades
+from venuelens.llm.quality import graded_at_least
 from venuelens.llm.repeated_strings import drop_repeats
 from venuelens.llm.simhash import one_of_each_group
 from venuelens.session import scratch_path
@@ -21,8 +25,7 @@ from venuelens.session import scratch_path
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not, by a model of the labelled ones."""
-    graded = with_grades(docs, fit_quality(spark, sf_dir), GOOD)
-    return graded.where(F.col("tail_probability") >= 0.5).select(*docs.columns)
+    return graded_at_least(docs, fit_quality(spark, sf_dir), GOOD)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
