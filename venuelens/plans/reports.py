@@ -10,6 +10,8 @@ business side is measured small, splits skewed partitions otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,12 @@ def review_counts(business: DataFrame, review: DataFrame) -> DataFrame:
     review_count is not used.  Closed businesses first, then most reviewed, then id
     (then name, so a business listed under two names is ordered the same every run).
     """
-    counts = review.groupBy("business_id").agg(F.count("*").alias("review_count"))
+    return named_review_counts(business, review.groupBy("business_id").agg(
+        F.count("*").alias("review_count")))
+
+
+def named_review_counts(business: DataFrame, counts: DataFrame) -> DataFrame:
+    """`review_counts` from the counts per business_id."""
     named = business.select("business_id", F.col("name").alias("business_name"), "is_open")
     return (counts.join(named, "business_id", "inner")
             .select("business_id", "review_count", "business_name", "is_open")
@@ -43,7 +50,12 @@ def review_word_counts(business: DataFrame, review: DataFrame) -> DataFrame:
     name, is_open, stars, postal_code, categories and WiFi attached."""
     tokens = review.where(F.col("text").isNotNull()).select(
         "business_id", F.explode(space_tokens("text")).alias("words"))
-    counts = tokens.groupBy("business_id", "words").agg(F.count("*").alias("word_count"))
+    return described_word_counts(business, tokens.groupBy("business_id", "words").agg(
+        F.count("*").alias("word_count")))
+
+
+def described_word_counts(business: DataFrame, counts: DataFrame) -> DataFrame:
+    """`review_word_counts` from the counts per business_id and word."""
     attrs = business.select("business_id", "name", "is_open", "stars", "postal_code",
                             "categories", "WiFi")
     return counts.join(attrs, "business_id", "inner").select(
@@ -81,10 +93,16 @@ def checkin_report(business: DataFrame, checkin: DataFrame, stars_avg: DataFrame
     the all-time rounded review mean.  Businesses missing from either the business
     table or the review means give no row; a business listed k times gives k rows.
     ``how="left"`` keeps check-ins of businesses missing from either side."""
+    return described_checkins(business, checkin_counts(checkin, grain), stars_avg, grain, how)
+
+
+def described_checkins(business: DataFrame, counts: DataFrame, stars_avg: DataFrame,
+                       grain: str, how: str = "inner") -> DataFrame:
+    """`checkin_report` from the counts per period and business_id."""
     name, _ = GRAINS[grain]
     attrs = business.select("business_id", "name", "city", "address", "stars")
     means = stars_avg.select("business_id", "avg_stars")
-    return (checkin_counts(checkin, grain)
+    return (counts
             .join(attrs, "business_id", how)
             .join(means, "business_id", how)
             .select(name, "business_id", "count", "name", "city", "address", "stars",
@@ -127,3 +145,19 @@ def run_reports(spark: SparkSession, clean_folder: str, out_folder: str) -> Data
                   checkin_report(business, checkin, stars_avg, grain)
                   for grain in ("daily", "weekly", "monthly")}, out_folder)
     return row_counts(spark, out_folder, REPORT_TABLES)
+
+
+# What each report adds up over a business's rows.
+_REPORT_SUMS = dict(zip(REPORT_TABLES, ["review_count", "word_count", "avg_stars", "count", "count", "count"]))
+
+
+def report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and total of each business in each written report, to compare two builds.
+
+    ``total`` adds up review counts, word counts, mean ratings or check-ins.
+    """
+    tables = [read_table(spark, folder, name).select(
+        F.lit(name).alias("table_name"), "business_id", F.col(column).cast("double").alias("value"))
+        for name, column in _REPORT_SUMS.items()]
+    return reduce(DataFrame.unionByName, tables).groupBy("table_name", "business_id").agg(
+        F.count("*").alias("row_count"), F.sum("value").alias("total"))
