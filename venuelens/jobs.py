@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import utf8_byte_sum
-from venuelens.plans import (activity, approx, curation, friends, geo, ingest, models, quality,
+from venuelens.plans import (activity, approx, checkin_history, curation, friends, geo, ingest, models, quality,
                              recommend, reports, words)
 from venuelens.plans import star_schema as star
 from venuelens.session import scratch_path
@@ -267,6 +267,18 @@ def checkins_monthly_all_businesses(spark: SparkSession, folder: Feeds) -> DataF
         ingest.clean_reviews(feeds.reviews))
 
 
+def rating_at_checkin(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    return checkin_history.rating_at_checkin(ingest.clean_reviews(feeds.reviews),
+                                             ingest.checkin_events(feeds.checkins))
+
+
+def checkin_rollup(spark: SparkSession, folder: Feeds) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    places = curation.ranked_business_rows(feeds.businesses, [F.col("state"), F.col("city")])
+    return checkin_history.checkin_rollup(places, ingest.checkin_events(feeds.checkins))
+
+
 def geo_grid_density(spark: SparkSession, folder: Feeds) -> DataFrame:
     feeds = _feeds(spark, folder)
     geo = curation.current_business_rows(feeds.businesses, ["business_id", "latitude", "longitude"])
