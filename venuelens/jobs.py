@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import utf8_byte_sum
-from venuelens.plans import (activity, approx, checkin_history, curation, friends, geo, ingest, models, quality,
+from venuelens.plans import (activity, approx, checkin_history, curation, duplicates, friends, geo, ingest, models, quality,
                              recommend, reports, words)
 from venuelens.plans import star_schema as star
 from venuelens.session import scratch_path
@@ -460,6 +460,18 @@ def nearest_competitors(spark: SparkSession, folder: Feeds) -> DataFrame:
     return geo.nearest_competitors(listed, curation.business_category_bridge(businesses))
 
 
+def business_places(spark: SparkSession, folder: Feeds) -> DataFrame:
+    """Name and position of each current business; among equal listings, the last name counts."""
+    name = F.nullif(F.col("name"), F.lit("0"))                 # '0' stands for a missing name
+    return curation.ranked_business_rows(
+        _feeds(spark, folder).businesses, [name.alias("name"), F.col("latitude"), F.col("longitude")]).select(
+        "business_id", "name", "latitude", "longitude")
+
+
+def duplicate_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return duplicates.duplicate_businesses(business_places(spark, folder))
+
+
 def nearby_businesses(spark: SparkSession, folder: Feeds) -> DataFrame:
     rows = curation.current_business_rows(_feeds(spark, folder).businesses,
                                           ["business_id", "latitude", "longitude"])
