@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import utf8_byte_sum
-from venuelens.plans import (activity, approx, checkin_history, curation, duplicates, friends, geo, ingest, models, quality,
-                             recommend, reports, words)
+from venuelens.operators.dedup import keep_max_per_key
+from venuelens.plans import (activity, approx, checkin_history, curation, duplicates, friends, geo,
+                             ingest, models, quality, recommend, reports, search, words)
 from venuelens.plans import star_schema as star
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
@@ -301,6 +302,16 @@ def closure_warnings(spark: SparkSession, folder: Feeds) -> DataFrame:
                                   ingest.clean_reviews(feeds.reviews))
 
 
+def category_search(spark: SparkSession, folder: Feeds) -> DataFrame:
+    """The ten reviews that match each category's name best."""
+    feeds = _feeds(spark, folder)
+    reviews = keep_max_per_key(
+        ingest.clean_reviews(feeds.reviews).where(F.col("review_id").isNotNull()).select(
+            "review_id", "useful", "funny", "cool", "text"), ["review_id"], ["useful", "funny", "cool"])
+    categories = curation.business_category_bridge(feeds.businesses).select(F.col("category").alias("query"))
+    return search.matching_reviews(reviews, categories).withColumnRenamed("query", "category")
+
+
 def star_word_log_odds(spark: SparkSession, folder: Feeds) -> DataFrame:
     return words.star_word_log_odds(_dedup_reviews(_feeds(spark, folder)))
 
