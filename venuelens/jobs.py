@@ -280,6 +280,10 @@ def checkin_rollup(spark: SparkSession, folder: Feeds) -> DataFrame:
     return checkin_history.checkin_rollup(places, ingest.checkin_events(feeds.checkins))
 
 
+def checkin_forecast(spark: SparkSession, folder: Feeds) -> DataFrame:
+    return checkin_history.checkin_forecast(ingest.checkin_events(_feeds(spark, folder).checkins))
+
+
 def geo_grid_density(spark: SparkSession, folder: Feeds) -> DataFrame:
     feeds = _feeds(spark, folder)
     geo = curation.current_business_rows(feeds.businesses, ["business_id", "latitude", "longitude"])

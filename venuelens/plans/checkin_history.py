@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.functions.time import day_text, valid_full_time_date
+from venuelens.functions.time import day_text, valid_date, valid_full_time_date
+from venuelens.session import checkpoint_frame
+
+HALF_LIFE = 60                # days after which a day counts half for the forecast
+SHARED_CHECKINS = 10          # check-ins that every business's week is mixed with
 
 
 def rating_at_checkin(review: DataFrame, checkin: DataFrame) -> DataFrame:
@@ -64,3 +70,51 @@ def checkin_rollup(business: DataFrame, checkin: DataFrame) -> DataFrame:
         F.sum("checkins").alias("checkins"),
         (3 - sum(F.grouping(c).cast("int") for c in places)).cast("int").alias("place_level"))
     return totals.select("place_level", *places, F.nullif(F.col("period"), F.lit("")).alias("period"), "checkins")
+
+
+def checkin_forecast(checkin: DataFrame, horizon: int = 28) -> DataFrame:
+    """Expected check-ins of each business and day, with a test on the last ``horizon`` days.
+
+    One row per business and day for the last ``horizon`` days of the data, with their
+    check-ins, and for as many days after them, with null.  Forecasts for the former learn
+    only from the days before them, those for the latter from all.  Businesses first seen
+    within the test, events without a valid day and those without a business are left out.
+
+    A forecast is the business's mean per day, in which a day counts half as much as one
+    `HALF_LIFE` days later and days without check-ins count too, times the weekday's share
+    of its check-ins.  Shares are drawn towards those of all businesses where a business
+    has few.  These means are plain sums, so a long history never meets in one task.
+    """
+    daily = checkpoint_frame(checkin.select("business_id", valid_date("date").alias("day")).dropna().groupBy(
+        "business_id", "day").agg(F.count("*").alias("checkins")))
+    last = daily.agg(F.max("day")).first()[0]
+    if last is None:
+        return daily.select("business_id", "day", "checkins", F.lit(0.0).alias("forecast"))
+    tested = last - dt.timedelta(days=horizon - 1)
+
+    def pattern(until: dt.date) -> Column:
+        """Faded check-ins by weekday, up to and including a day."""
+        age = F.datediff(F.lit(until), "day")
+        faded = F.when(age >= 0, F.col("checkins") * F.pow(F.lit(0.5), age / HALF_LIFE))
+        return F.array(*[F.coalesce(F.sum(F.when(F.weekday("day") == i, faded)), F.lit(0.0)) for i in range(7)])
+
+    known = {"before": tested - dt.timedelta(days=1), "all": last}
+    patterns = [pattern(until).alias(name) for name, until in known.items()]
+    everyone = daily.agg(*patterns).first()
+    businesses = daily.groupBy("business_id").agg(F.min("day").alias("first"), *patterns).where(
+        F.col("first") < F.lit(tested))
+
+    fade = 0.5 ** (1 / HALF_LIFE)
+
+    def expected(name: str) -> Column:
+        days = F.datediff(F.lit(known[name]), "first") + 1
+        mean = F.aggregate(name, F.lit(0.0), lambda a, b: a + b) * (1 - fade) / (1 - F.pow(F.lit(fade), days))
+        shared = [SHARED_CHECKINS * n / sum(everyone[name]) for n in everyone[name]]
+        own = F.get(name, F.weekday("day")) + F.get(F.array(*map(F.lit, shared)), F.weekday("day"))
+        return mean * 7 * own / (F.aggregate(name, F.lit(float(SHARED_CHECKINS)), lambda a, b: a + b))
+
+    calendar = F.sequence(F.lit(tested), F.lit(last + dt.timedelta(days=horizon)))
+    is_past = F.col("day") <= F.lit(last)
+    return businesses.withColumn("day", F.explode(calendar)).join(daily, ["business_id", "day"], "left").select(
+        "business_id", "day", F.when(is_past, F.coalesce("checkins", F.lit(0))).alias("checkins"),
+        F.when(is_past, expected("before")).otherwise(expected("all")).alias("forecast"))
