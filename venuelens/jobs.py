@@ -19,6 +19,7 @@ from venuelens.plans import (activity, approx, checkin_history, curation, duplic
 from venuelens.plans import star_schema as star
 from venuelens.session import scratch_path
 from venuelens.sources.feeds import FeedSet
+from venuelens.streaming import bursts as stream_bursts
 from venuelens.streaming import checkins as stream_checkins
 from venuelens.streaming import reviews as stream_reviews
 from venuelens.streaming import tips as stream_tips
@@ -426,6 +427,11 @@ def stream_checkin_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
                                                 ckpt)
 
 
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "review-bursts")
+    return stream_bursts.review_bursts(spark, feed_source_glob(folder, "reviews"), out, ckpt)
+
+
 def stream_tip_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "stream-tips")
     tips, _ = stream_tips.ingest_tips_with_quarantine(
