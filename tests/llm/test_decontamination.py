@@ -58,10 +58,24 @@ def test_every_fingerprint_within_the_radius_is_joined(spark):
     windows = [x ^ sum(1 << b for b in rng.sample(range(64), n)) for x in items for n in range(0, 22, 3)]
 
     def frame(values, name):
-        return spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values], f"{name} long")
+        return spark.createDataFrame([(v - (1 << 64) if v >> 63 else v, 9) for v in values], f"{name} long, length int")
     got = fingerprint_matches(frame(windows, "window_print"), frame(items, "item_print")).collect()
     expected = sorted((w, i) for w in windows for i in items if (w ^ i).bit_count() <= RADIUS)
     assert sorted((r.window_print % (1 << 64), r.item_print % (1 << 64)) for r in got) == expected
+    longer = frame(items, "item_print").withColumn("length", F.lit(10))
+    assert fingerprint_matches(frame(windows, "window_print"), longer).isEmpty()
+
+
+def test_an_item_is_found_whatever_other_items_there_are(spark, make_docs):
+    rng = random.Random(12)
+    item = [f"w{rng.randrange(10**6)}" for _ in range(46)]
+    docs = make_docs([(1, " ".join(item[:38] + ["changed"] * 8 + ["end"] * 20)), (2, " ".join(["start", *item[:39]]))])
+    whole, part = (1, " ".join(item)), (2, " ".join(item[:39]))
+
+    def found(*items):
+        rows = spark.createDataFrame([(*i, None, None, None) for i in items], ITEMS)
+        return {(r.doc_id, r.item_id, round(r.similarity, 6)) for r in contaminated_documents(docs, rows).collect()}
+    assert found(whole, part) == found(whole) | found(part)
 
 
 def test_similar_windows_are_within_the_radius(spark):

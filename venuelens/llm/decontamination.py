@@ -66,7 +66,8 @@ def _blocks(fingerprint: Column) -> list[Column]:
 
 
 def fingerprint_matches(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Join rows whose fingerprints (``window_print``, ``item_print``) are within `RADIUS` bits.
+    """Join rows of equal ``length`` whose fingerprints (``window_print``, ``item_print``) are
+    within `RADIUS` bits.
 
     Two such fingerprints have a 16-bit block with at most `BLOCK_RADIUS` bits between
     them.  Items, the small side, take every block value that near.
@@ -86,7 +87,7 @@ def fingerprint_matches(windows: DataFrame, items: DataFrame) -> DataFrame:
                          for k, (x, y) in enumerate(zip(_blocks(F.col("window_print")),
                                                         _blocks(F.col("item_print"))))])
     # Thousands of rows an item, which the planner can't foresee: never broadcast.
-    return probes.join(keyed.hint("merge"), ["block", "value"]).where(
+    return probes.join(keyed.hint("merge"), ["length", "block", "value"]).where(
         (apart <= RADIUS) & (F.col("block") == first)).drop("block", "value")
 
 
@@ -135,13 +136,14 @@ def _found_items(docs: DataFrame, benchmark: DataFrame, words_per_shingle: int,
         "key", "doc_id", shingle_hashes(F.col("text"), words_per_shingle).alias("doc")
     ).dropDuplicates(["key"])
     windows = chosen.join(starts, "key").select(
-        "key", "doc_id", F.col("w.start").alias("first_word"),
+        "key", "doc_id", F.col("w.start").alias("first_word"), F.col("w.length").alias("length"),
         F.slice("doc", F.col("w.start") + 1, F.col("w.length")).alias("window"))
     windows = stored(windows.withColumn("window_print", simhash_of(F.col("window"))),
                      "benchmark-prints")
-    items = stored(items.withColumn("item_print", simhash_of(F.col("item"))), "benchmark-items")
-    near = fingerprint_matches(windows, items.select("item_print").distinct()).join(
-        items, "item_print")
+    items = stored(items.withColumns({"item_print": simhash_of(F.col("item")), "length": F.size("item")}),
+                   "benchmark-items")
+    near = fingerprint_matches(windows, items.select("item_print", "length").distinct()).join(
+        items, ["item_print", "length"])
     scored = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"))).alias("best")
     return scored.where(F.col("similarity") >= least_similarity).groupBy(
