@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -164,7 +165,10 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
         return OrdinalModel(np.zeros(DIMENSIONS, np.float32), np.zeros(1))
     rows = [(np.frombuffer(s.as_buffer(), "<i4"), np.frombuffer(a.as_buffer(), "<f4"))
             for s, a in zip(rated["slots"], rated["amounts"])]
-    return fit_ordinal(rows, rated["grade"].to_numpy().astype(np.int64))
+    model = fit_ordinal(rows, rated["grade"].to_numpy().astype(np.int64))
+    del rated, rows
+    pa.default_memory_pool().release_unused()                  # the driver has no more use for it
+    return model
 
 
 def _grader(docs: DataFrame, model: OrdinalModel, least_grade: int) -> Callable[[str], Column]:
