@@ -35,6 +35,19 @@ def test_class_words_of_whole_pages_and_articles_keep_their_text(spark):
         0: "Head\nBody of it.", 1: "A long story, told in full.", 2: "Text"}
 
 
+def test_comments_sidebars_and_adverts_go_however_long_and_sections_stay(spark):
+    long = "This goes on and on. " * 20
+    pages = [
+        f'<main><p>Short article.</p><div id="comments"><p>{long}</p></div></main>',
+        f'<div><p>Short article.</p><div class="sidebar left">{long}</div></div>',
+        '<p>Short <span class="ad">Buy <span>now</span>!</span>article.</p><section class="related-posts">More</section>',
+        '<article><p>One</p><section class="related-work">Two</section><div class="share-price">Three</div>'
+        '<div class="notice-period">Four</div><p><span class="ad">never closed</p></article>']
+    got = main_text(make(spark, [(i, f"http://s{i}.example/", p) for i, p in enumerate(pages)])).collect()
+    assert {r.page_id: r.text for r in got} == {
+        0: "Short article.", 1: "Short article.", 2: "Short article.", 3: "One\nTwo\nThree\nFour\nnever closed"}
+
+
 def test_what_recurs_on_a_site_goes(spark):
     """Boxes without telling names are only known by standing on every page."""
     rng = random.Random(1)

@@ -44,6 +44,12 @@ FRAME_WORDS = frozenset(
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "popup promo promoted related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Words that go with those in names such as related-posts; share-price has none of them.
+PLACE_WORDS = frozenset("area bar block bottom box buttons container left links list main navigation page posts "
+                        "primary right secondary section site slot top wrapper".split())
+# Frames however long they are, and those that also stand within a line of text.
+ALWAYS_FRAME = frozenset("comment comments disqus replies respond sidebar".split())
+ADVERTS = frozenset("ad ads advert advertisement advertising promo promoted sponsor sponsored".split())
 # Elements that hold a page or its article, whatever words their classes have.
 WHOLE = frozenset("html body main article".split())
 STYLES = ("page long, blocks array<struct<path:string,content:long>>, "
@@ -57,13 +63,27 @@ def site_of(url: str) -> Column:
 
 
 def _style(name: str, attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's style and the `FRAME_WORDS` among its classes, id and role."""
+    """An element's style and the `FRAME_WORDS` that its classes, id and role consist of."""
     if not attributes:
         return name, frozenset()
     found = [(k.lower(), a or b or c) for k, a, b, c in CLASSES.findall(attributes)]
-    words = {w for _, v in found for w in re.split(r"[^a-z]+", v.lower())}
+    words: set[str] = set()
+    for given in " ".join(v.lower() for _, v in found).split():
+        parts = set(re.findall("[a-z]+", given))
+        if parts <= FRAME_WORDS | PLACE_WORDS:
+            words |= parts & FRAME_WORDS
     shown = " ".join(v for k, v in found if k == "class")
-    return (f"{name}.{shown}" if shown else name), FRAME_WORDS & words
+    return (f"{name}.{shown}" if shown else name), frozenset(words)
+
+
+def _end_of(name: str, source: str, at: int) -> int:
+    """Where the element ends whose content starts at ``at``; there if it is never closed."""
+    depth, end = 1, at
+    while depth and (found := MARKUP.search(source, end)):
+        end = found.end()
+        if (found[2] or "").lower() == name:
+            depth += -1 if found[1] else 1
+    return at if depth else end
 
 
 def _hash(text: str) -> int:
@@ -78,8 +98,9 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
     white space becomes single spaces.  Tags may be unclosed or stray: an end tag closes
     up to its element or is ignored, and a new paragraph, item, row or cell ends the last.
 
-    `FRAME_TAGS` and elements with `FRAME_WORDS` are the frame.  The words don't count for
-    `WHOLE` elements and those with most of the page's text; an article's header is its own.
+    `FRAME_TAGS` and elements named by `FRAME_WORDS` are the frame.  The words don't count for
+    `WHOLE` elements and, but for comments and sidebars, for those with most of the page's
+    text; an article's header is its own.
     """
     source = source or ""
     blocks: list[tuple[str, int, str, tuple[int, ...]]] = []
@@ -87,6 +108,7 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
     elements: list[tuple[str, int]] = []
     open_: list[tuple[str, str, tuple[int, ...], list[str]]] = [("", "", (), [])]
     pieces: list[str] = []
+    unclosed: set[str] = set()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -114,6 +136,12 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
         if name == "br":
             pieces.append(" ")
         if name == "br" or name in INLINE:
+            if not closing and name not in unclosed | VOID and "=" in attributes \
+                    and _style(name, attributes)[1] & ADVERTS:
+                end = _end_of(name, source, at)
+                if end == at:                # looked for once: pages may have thousands
+                    unclosed.add(name)
+                at = end
             continue
         flush()
         if closing:
@@ -135,7 +163,7 @@ def parse_page(source: str | None) -> tuple[list[tuple[str, int, str, bool]], li
             frames, by_name = open_[-1][2], name in FRAME_TAGS
             if (name == "header" or "header" in words) and any(e[0] == "article" for e in open_):
                 words, by_name = words - {"header"}, by_name and name != "header"
-            if by_name:
+            if by_name or (words & ALWAYS_FRAME and name not in WHOLE):
                 frames = (*frames, 0) if 0 not in frames else frames
             elif words and name not in WHOLE:
                 frames = (*frames, len(held))
