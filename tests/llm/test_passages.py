@@ -1,64 +1,109 @@
 import random
 
-from venuelens.llm.passages import PASSAGE, REACH, repeated_passages
+import numpy as np
+
+from venuelens.llm import passages
+from venuelens.llm.passages import REACH, SHINGLE, paragraphs, repeated_passages
 
 
 def words(rng, n):
     return [f"{rng.choice('abcdefgh')}{rng.randint(0, 5000)}" for _ in range(n)]
 
 
-def test_copied_runs_are_found_wherever_they_stand(make_docs):
+def edited(rng, passage, every):
+    near = list(passage)
+    for at in reversed(range(rng.randint(5, every), len(near), every)):
+        near[at:at + 1] = rng.choice([["changed"], [], [near[at], "added"]])
+    return near
+
+
+def cut_texts(spark, rows):
+    """Every paragraph as (doc_id, first word) with its words, as the operator cuts them."""
+    texts = dict(rows)
+    table = spark.createDataFrame([(i, i, t) for i, t in rows], "doc_id long, key long, text string")
+    return {(r.doc_id, r.first): texts[r.doc_id].lower().split()[r["first"]:r["first"] + r.n_words]
+            for r in paragraphs(table).select("doc_id", "first", "n_words").collect()}
+
+
+def shingles(text):
+    return {tuple(text[i:i + SHINGLE]) for i in range(max(1, len(text) - SHINGLE + 1))}
+
+
+def removals_by_all_pairs(cut, similarity=0.8):
+    """(doc_id, first word) of all but the first paragraph of each group, from every pair."""
+    places = sorted(cut)
+    sets = [shingles(cut[p]) for p in places]
+    group = list(range(len(places)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if both and both >= similarity * (len(a) + len(sets[j]) - both):
+                low, high = sorted((root(i), root(j)))
+                group[high] = low
+    return {places[i]: places[root(i)][0] for i in range(len(places)) if root(i) != i}
+
+
+def edited_rows(seed, n):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(0, n, 2):
+        passage = words(rng, rng.randint(40, 240))
+        rows += [(i, " ".join(words(rng, rng.randint(0, 40)) + passage)),
+                 (i + 1, " ".join(edited(rng, passage, rng.choice([15, 25, 50])) + words(rng, 40)))]
+    return rows
+
+
+def found_removals(make_docs, rows):
+    return {(r.doc_id, p.first_word): p.component_id
+            for r in repeated_passages(make_docs(rows)).collect() for p in r.passages}
+
+
+def test_paragraphs_cover_every_word_once(spark):
+    rows = edited_rows(1, 40) + [(100, "short text"), (101, "la " * 200), (102, "")]
+    cut = cut_texts(spark, rows)
+    for i, text in rows:
+        parts = [cut[p] for p in sorted(cut) if p[0] == i]
+        assert [w for part in parts for w in part] == text.lower().split()
+        assert len(parts) < 2 or min(map(len, parts)) >= REACH
+
+
+def test_removals_equal_those_of_all_pairs(spark, make_docs):
+    rows = edited_rows(2, 300)
+    expected = removals_by_all_pairs(cut_texts(spark, rows))
+    got = found_removals(make_docs, rows)
+    assert len(expected) > 300 and got.items() <= expected.items()
+    assert len(got) >= 0.98 * len(expected)
+
+
+def test_crowded_bands_lose_no_link(spark, make_docs, monkeypatch):
+    rng = random.Random(3)
+    phrase = words(rng, 14)
+    rows = edited_rows(4, 100) + [(1000 + i, " ".join(phrase + words(rng, i % 4))) for i in range(60)]
+    expected = removals_by_all_pairs(cut_texts(spark, rows))
+    monkeypatch.setattr(passages, "CROWDED", 1)
+    got = found_removals(make_docs, rows)
+    assert got.items() <= expected.items() and len(got) >= 0.98 * len(expected)
+
+
+def test_copied_passages_are_found_wherever_they_stand(make_docs):
     rng = random.Random(6)
-    passage = words(rng, PASSAGE + REACH - 1)
-    rows = [(i, " ".join(words(rng, rng.randint(0, 90)) + (passage if i % 3 == 0 else [])
-                         + words(rng, rng.randint(0, 90)))) for i in range(60)]
+    rows, shares = [], []
+    for i in range(0, 400, 2):
+        passage = words(rng, rng.randint(80, 200))
+        rows += [(i + k, " ".join(words(rng, rng.randint(0, 90)) + passage + words(rng, rng.randint(0, 90))))
+                 for k in (0, 1)]
+        shares.append((i + 1, len(passage)))
     got = {r.doc_id: r for r in repeated_passages(make_docs(rows)).collect()}
-    assert len(got) == 60
-    for i, text in rows:
-        if i % 3 or i == 0:                      # clean documents and the first copy stay
-            assert got[i].n_removed == 0 and got[i].passages == []
-        else:
-            start = text.split().index(passage[0])
-            assert got[i].n_removed >= PASSAGE and all(
-                start <= p.first_word <= start + len(passage) - PASSAGE and p.component_id == 0
-                for p in got[i].passages)
-
-
-def test_near_copies_are_linked(make_docs):
-    rng = random.Random(7)
-    body = words(rng, 400)
-    near = list(body)
-    near[::50] = ["changed"] * 8
-    got = {r.doc_id: r for r in repeated_passages(make_docs(
-        [(1, " ".join(body)), (2, " ".join(near)), (3, " ".join(words(rng, 400)))])).collect()}
-    assert got[2].n_removed > 100 and got[1].n_removed == got[3].n_removed == 0
-
-
-def test_repeated_runs_are_found_from_first_to_last_word(make_docs):
-    rng = random.Random(8)
-    rows, runs = [], []
-    for i in range(0, 200, 2):
-        run = words(rng, (PASSAGE + REACH - 1, 50, 200)[i % 3])
-        before = words(rng, rng.randint(0, 90))
-        rows += [(i, " ".join(words(rng, 30) + run + words(rng, 30))),
-                 (i + 1, " ".join(before + run + words(rng, rng.randint(0, 90))))]
-        runs.append((i + 1, [(len(before), len(run), i)]))
-    got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(make_docs(rows)).collect()}
-    assert {i: p for i, p in got.items() if p} == dict(runs)
-
-
-def test_every_passage_with_few_changes_is_found_whole(make_docs):
-    rng = random.Random(9)
-    rows, lengths = [], {}
-    for i in range(0, 600, 2):
-        passage = words(rng, rng.randint(60, 240))
-        near = list(passage)
-        for at in range(rng.randint(25, 30), len(near) - 25, 50):
-            near[at:at + 1] = rng.choice([["changed"], [], [near[at], "added"]])
-        rows += [(i, " ".join(words(rng, 40) + passage)), (i + 1, " ".join(near + words(rng, 40)))]
-        lengths[i + 1] = [(0, len(near), i)]
-    got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(make_docs(rows)).collect()}
-    assert {i: p for i, p in got.items() if p} == lengths
+    assert all(r.n_removed == 0 for i, r in got.items() if i % 2 == 0)
+    assert all(p.component_id == i - 1 for i, _ in shares for p in got[i].passages)
+    assert np.mean([got[i].n_removed > 0 for i, _ in shares]) >= 0.98
+    assert np.mean([got[i].n_removed / n for i, n in shares]) > 0.7
 
 
 def test_short_texts_are_compared_whole(make_docs):
@@ -68,9 +113,10 @@ def test_short_texts_are_compared_whole(make_docs):
 
 
 def test_a_text_that_repeats_itself_keeps_one_copy(make_docs):
-    line = words(random.Random(10), 20)
-    got = repeated_passages(make_docs([(1, " ".join(line * 5)), (2, "la " * 100)])).collect()
-    assert {r.doc_id: r.n_removed for r in got} == {1: 80, 2: 100 - PASSAGE}
+    line = words(random.Random(10), 40)
+    got = repeated_passages(make_docs([(1, " ".join(line * 10)), (2, " ".join(words(random.Random(11), 400)))]))
+    removed = {r.doc_id: r.n_removed for r in got.collect()}
+    assert removed[2] == 0 and 300 <= removed[1] <= 360
 
 
 def test_odd_rows(make_docs, odd_rows):

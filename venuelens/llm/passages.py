@@ -1,14 +1,12 @@
-"""Passages that repeat or nearly repeat an earlier one, within and across documents.
+"""Passages that nearly repeat an earlier one, within and across documents.
 
-Line breaks do not tell where a copied passage starts, so windows of ``PASSAGE`` words are
-compared wherever they stand.  First, one window among each ``REACH`` neighbours, chosen by
-its content, is looked up in all texts.  Around those that occur again, every window is
-compared, so that a repeated run is found from its first word to its last.
+Line breaks do not tell where a copied passage starts, so texts are cut without gaps where
+their content says: at the words whose hash is the lowest among all within `REACH` words.  A
+copied passage is therefore cut at the same places as its source, whatever stands around it.
 
-Near copies need no search of their own.  Two passages whose 5-word shingles have a Jaccard
-similarity of 0.8 differ by no more than one word in about 40, so between the changes they
-share a run of at least ``PASSAGE + REACH - 1`` words, and each such run holds a chosen
-window.  Runs with changed words between them are then joined if they are similar enough.
+Paragraphs that agree in one of `BANDS` bands of MinHash values are compared by the exact
+Jaccard similarity of their shingles.  Similar paragraphs, directly or over others, form a
+group, of which one paragraph stays.
 """
 
 from __future__ import annotations
@@ -17,167 +15,190 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from venuelens.llm.tables import stored
-from venuelens.llm.windows import RollingHash, lowest_places, within
+from venuelens.llm.tables import linked_groups, stored
+from venuelens.llm.windows import RollingHash, lowest_places, mixed, within
 
-PASSAGE = 16
-REACH = 7
+REACH = 8                            # paragraphs have 17 words on average, and 8 at least
+ANCHOR = 3
 SHINGLE = 5
+BANDS, ROWS = 5, 2                   # find 99.4% of the pairs with a similarity of 0.8
+CROWDED = 200
 BATCH = 500
+NONE = np.uint64((1 << 64) - 1)
+SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
-def _windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, RollingHash]:
-    """Hashes of all windows of the texts in a row, and where each text's words start and end."""
-    words = [(t or "").encode().lower().split() for t in texts]
-    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
-    hashes = np.fromiter((h for w in words for h in map(xxh64_intdigest, w, repeat(0))),
-                         np.uint64, int(ends[-1]) if len(ends) else 0)
-    rolling = RollingHash(hashes)
-    windows = rolling.all(PASSAGE) if len(hashes) >= PASSAGE else hashes[:0]
-    return windows, ends - [len(w) for w in words], ends, rolling
+def paragraph_starts(rolling: RollingHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """First words of all paragraphs of texts that stand in a row from ``starts`` to ``ends``."""
+    n, width = int(ends[-1]), 2 * REACH + 1
+    found = starts[ends > starts]
+    if n >= width + ANCHOR - 1:
+        low = lowest_places(rolling.all(ANCHOR), width)
+        middle = np.arange(len(low)) + REACH
+        found = np.concatenate([found, middle[(low == middle) & within(starts, ends, width + ANCHOR - 1, n)]])
+    return np.unique(found)
 
 
-def _chosen(windows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Places of the windows that are lowest among `REACH` neighbours.
+def shingle_hashes(rolling: RollingHash, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For every word, the hash of the shingle that starts there and ends in its paragraph.
 
-    A text with fewer windows has one, the lowest of them.
+    Words without one have `NONE`.  A paragraph shorter than a shingle is one.
     """
-    span = PASSAGE + REACH - 1
-    low = lowest_places(windows, REACH)
-    whole = within(starts, ends, span, int(ends[-1])) if len(ends) and ends[-1] >= span else low[:0] > 0
-    found = [low[:len(whole)][whole]]
-    few = (ends - starts >= PASSAGE) & (ends - starts < span)
-    found += [[s + int(np.argmin(windows[s:e - PASSAGE + 1]))] for s, e in zip(starts[few], ends[few])]
-    return np.unique(np.concatenate(found).astype(np.int64))
+    n = int(last[-1])
+    hashes = np.full(n, NONE)
+    if n >= SHINGLE:
+        whole = np.repeat(last, last - first)[:n - SHINGLE + 1] >= np.arange(SHINGLE, n + 1)
+        hashes[:n - SHINGLE + 1][whole] = rolling.all(SHINGLE)[whole]
+    short = last - first < SHINGLE
+    hashes[first[short]] = rolling.of(first[short], last[short])
+    return hashes
+
+
+def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """`BANDS` keys for each paragraph, from `ROWS` MinHash values each."""
+    none = hashes == NONE
+    keys = np.zeros((len(first), BANDS), np.uint64)
+    for i, seed in enumerate(SEEDS):
+        values = mixed(hashes * seed)
+        values[none] = NONE
+        keys[:, i // ROWS] = mixed(keys[:, i // ROWS] * SEEDS[0] + np.minimum.reduceat(values, first) + seed)
+    return keys
+
+
+def paragraphs(texts: DataFrame) -> DataFrame:
+    """All paragraphs of ``texts`` (doc_id, key, text): their first word, length and content hash.
+
+    Of equal paragraphs that are read together, only one has the ``times`` it occurs, its
+    ``bands`` and its ``shingles``.
+    """
+    def read(ids: pa.Array, keys: pa.Array, texts: list[str | None]) -> pa.RecordBatch | None:
+        words = [(t or "").encode().lower().split() for t in texts]
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+        if not ends[-1]:
+            return None
+        starts = ends - [len(w) for w in words]
+        rolling = RollingHash(np.fromiter(
+            (h for w in words for h in map(xxh64_intdigest, w, repeat(0))), np.uint64, int(ends[-1])))
+        first = paragraph_starts(rolling, starts, ends)
+        last = np.append(first[1:], ends[-1])
+        own = np.searchsorted(ends, first, side="right")
+        content = rolling.of(first, last)
+        _, one, times = np.unique(content, return_index=True, return_counts=True)
+        count = np.zeros(len(first), np.int64)
+        count[one] = times
+        described = count > 0
+        hashes = shingle_hashes(rolling, first, last)
+        kept = (hashes != NONE) & np.repeat(described, last - first)
+        sizes = np.add.reduceat(kept, first, dtype=np.int64)
+
+        def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+            offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+        return pa.RecordBatch.from_arrays([
+            ids.take(pa.array(own)), keys.take(pa.array(own)), pa.array((first - starts[own]).astype(np.int32)),
+            pa.array((last - first).astype(np.int32)), pa.array(content.view(np.int64)), pa.array(count),
+            lists(band_keys(hashes, first)[described].ravel().view(np.int64), described * BANDS),
+            lists((hashes[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes),
+        ], names=["doc_id", "key", "first", "n_words", "content", "times", "bands", "shingles"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH):
+                ids, keys, part = batch.slice(at, BATCH).columns
+                found = read(ids, keys, part.to_pylist())
+                if found is not None:
+                    yield found
+
+    return texts.select("doc_id", "key", "text").mapInArrow(
+        cut, "doc_id long, key long, first int, n_words int, content long, times long, "
+             "bands array<long>, shingles array<int>")
+
+
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    both = F.size(F.array_intersect(a, b))
+    return both >= similarity * (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)) - both)
+
+
+def _links(cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar contents that share a ``cell``."""
+    left = cells.select("cell", F.col("content").alias("a"), F.col("shingles").alias("sa"))
+    right = cells.select("cell", F.col("content").alias("b"), F.col("shingles").alias("sb"))
+    return left.join(right, "cell").where((F.col("a") < F.col("b")) & _similar(
+        F.col("sa"), F.col("sb"), similarity)).select("a", "b")
 
 
-def chosen_windows(texts: DataFrame) -> DataFrame:
-    """(key, first, content) of the chosen windows of ``texts`` (key, text).
+def rare_shingle_cells(contents: DataFrame, similarity: float) -> DataFrame:
+    """A cell for each of the rarest shingles of ``contents`` (content, shingles).
 
-    A text under `PASSAGE` words is one window.
+    Of n shingles, the rarest n - ceil(similarity * n) + 1 are taken: two similar contents
+    always share one of them.  A phrase common to many contents makes no cell.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                part = batch.iloc[at:at + BATCH]
-                windows, starts, ends, rolling = _windows(part["text"].tolist())
-                first = _chosen(windows, starts, ends)
-                short = np.flatnonzero((ends > starts) & (ends - starts < PASSAGE))
-                own = np.concatenate([np.searchsorted(ends, first, side="right"), short])
-                yield pd.DataFrame({
-                    "key": part["key"].to_numpy()[own],
-                    "first": np.concatenate([first - starts[own[:len(first)]], 0 * short]).astype("int32"),
-                    "content": np.concatenate([windows[first], rolling.of(
-                        starts[short], ends[short])]).view(np.int64)})
-
-    return texts.mapInPandas(cut, "key long, first int, content long")
-
-
-def windows_around(texts: DataFrame) -> DataFrame:
-    """All windows less than `REACH` words from one at ``firsts``, with their length."""
-    near = np.arange(1 - REACH, REACH)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, key, text, firsts in zip(batch["doc_id"], batch["key"], batch["text"], batch["firsts"]):
-                windows, _, ends, rolling = _windows([text])
-                if not len(windows):
-                    windows = rolling.of(np.array([0]), ends)
-                places = np.unique(np.asarray(firsts)[:, None] + near)
-                places = places[(places >= 0) & (places < len(windows))]
-                yield pd.DataFrame({
-                    "doc_id": pd.Series([None if pd.isna(doc_id) else int(doc_id)] * len(places), dtype="Int64"),
-                    "key": key, "first": places.astype("int32"), "n_words": min(PASSAGE, int(ends[-1])),
-                    "content": windows[places].view(np.int64)})
-
-    # As text, ids stay exact next to null ones.
-    return texts.select(F.col("doc_id").cast("string"), "key", "text", "firsts").mapInPandas(
-        read, "doc_id long, key long, first int, n_words int, content long")
-
-
-def joined_runs(first: np.ndarray, other: np.ndarray, source: np.ndarray, length: int,
-                similarity: float) -> list[tuple[int, int, int]]:
-    """The runs (first word, end, a window's row) that a text's repeated windows make.
-
-    A window of ``length`` words at ``first`` stands at ``other`` in the text ``source``.
-    Windows that lie alike in both texts make a run.  Two runs from one text are joined over
-    the words between them if the shingles of the whole have at least that similarity.
+    each = contents.select("content", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = each.join(counts, "shingle").withColumn("rank", F.row_number().over(
+        Window.partitionBy("content").orderBy("n", "shingle")))
+    n = F.size(F.array_distinct("shingles"))
+    return ranked.join(contents, "content").where(
+        F.col("rank") <= n - F.ceil(similarity * n - 1e-9) + 1).select(
+        F.col("shingle").cast("long").alias("cell"), "content", "shingles")
+
+
+def similar_contents(cells: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar contents among those that share a band.
+
+    ``cells`` has (band, content, n) with the number n of contents in the band.  Those in
+    bands with over `CROWDED` contents are compared where they share a rare shingle.
     """
-    new = np.flatnonzero((np.diff(first) > length) | (np.diff(other - first) != 0)
-                         | (source[1:] != source[:-1])) + 1
-    runs: list[list[int]] = []
-    latest: dict[int, list[int]] = {}
-    for a, b in zip([0, *new], [*new, len(first)]):
-        start, end, there = int(first[a]), int(first[b - 1]) + length, int(other[a])
-        shared, there_end = max(1, end - start - SHINGLE + 1), there + end - start
-        run = latest.get(source[a])
-        if run and start >= run[1] and there >= run[3]:
-            both = run[4] + shared
-            either = end - run[0] + there_end - run[2] - 2 * (SHINGLE - 1) - both
-            if both >= similarity * either:
-                run[1], run[3], run[4] = end, there_end, both
-                continue
-        latest[source[a]] = [start, end, there, there_end, shared, int(a)]
-        runs.append(latest[source[a]])
-    return [(run[0], run[1], run[5]) for run in runs]
-
-
-def _removals(key: int, length: int, first: np.ndarray, other: np.ndarray, source: np.ndarray,
-              similarity: float) -> list[dict[str, int]]:
-    """A text's removals in order, none overlapping another or the words that they repeat."""
-    found: list[dict[str, int]] = []
-    done = 0
-    for start, end, row in joined_runs(first, other, source, length, similarity):
-        start = max(start, done, int(other[row]) + length if source[row] == key else 0)
-        if start >= end:
-            continue
-        if found and start == done and source[found[-1]["row"]] == source[row]:
-            found[-1]["n_words"] += end - start
-        else:
-            found.append({"first_word": start, "n_words": end - start, "row": row})
-        done = end
-    return found
+    described = stored(cells.join(shingles, "content"), "similar-paragraphs")
+    few = described.where(F.col("n") <= CROWDED).select(F.col("band").alias("cell"), "content", "shingles")
+    many = described.where(F.col("n") > CROWDED).dropDuplicates(["content"]).select("content", "shingles")
+    return _links(few, similarity).unionByName(
+        _links(rare_shingle_cells(many, similarity), similarity)).distinct()
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text), the passages that repeat an earlier one.
-
-    Of equal windows the one with the smallest (doc_id, place) stays, and the others are
-    removals, with the changed words between them where the passages still have that
-    similarity.  Returns doc_id, ``passages`` (array of first_word, n_words and component_id,
-    the doc_id whose passage stays), which do not overlap, and ``n_removed``, their words.
-    Texts under `PASSAGE` words are compared whole; null and blank texts have no passages;
-    repeated rows and rows without an id are kept.
+    """For every row of ``docs`` (doc_id, text), the paragraphs that nearly repeat another.
+
+    Of each group of similar paragraphs the one with the smallest (doc_id, place) stays, and
+    the others are removals.  Returns doc_id, ``n_removed``, the words in removals, and
+    ``passages``, an array of first_word, n_words and component_id, the doc_id whose
+    paragraph stays.
+
+    A text under 19 words is one paragraph; null and blank texts have none.  Rows that repeat
+    both id and text have the same result, as one row.  Rows without an id come last.
     """
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    chosen = stored(chosen_windows(rows.select("key", "text")), "chosen-windows")
-    again = chosen.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
-    places = stored(chosen.join(again, "content").groupBy("key").agg(
-        F.collect_set("first").alias("firsts")), "repeated-places")
-    windows = stored(windows_around(rows.join(places, "key").dropDuplicates(["key"])), "windows")
-    stays = windows.groupBy("content").agg(F.count("*").alias("n"), F.min(
-        F.struct("doc_id", "key", "first")).alias("stays")).where("n > 1").select("content", "stays")
-    found = windows.join(stays, "content").where(~F.struct("doc_id", "key", "first").eqNullSafe(
-        F.col("stays"))).groupBy("key").agg(F.max("n_words").alias("length"), F.sort_array(
-            F.collect_list(F.struct("first", F.col("stays.first").alias("other"), F.col(
-                "stays.key").alias("source"), F.col("stays.doc_id").alias("doc_id")))).alias("found"))
-
-    @F.pandas_udf("array<struct<first_word:int,n_words:int,row:int>>")
-    def removals(key: pd.Series, length: pd.Series, first: pd.Series, other: pd.Series,
-                 source: pd.Series) -> pd.Series:
-        return pd.Series([_removals(*row, similarity) for row in zip(key, length, first, other, source)],
-                         dtype=object)
-
-    removed = found.select("key", F.col("found.doc_id").alias("ids"), removals(
-        "key", "length", "found.first", "found.other", "found.source").alias("runs")).select(
-        "key", F.transform("runs", lambda r: F.struct(
-            r["first_word"].alias("first_word"), r["n_words"].alias("n_words"),
-            F.get("ids", r["row"]).alias("component_id"))).alias("passages"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
+    found = stored(paragraphs(rows), "paragraphs")
+    described = found.where("times > 0")
+    # One exchange serves both the sizes of the bands and their contents.
+    banded = described.select("content", "times", F.explode("bands").alias("band")).repartition("band")
+    sizes = banded.groupBy("band").agg(F.sum("times").alias("times"), F.min("content").alias("low"),
+                                       F.max("content").alias("high")).where("times > 1")
+    shared = stored(banded.join(sizes, "band").groupBy("band", "content").agg(
+        F.first(F.col("low") < F.col("high")).alias("differ")), "shared-bands")
+    mixed_bands = shared.where("differ").select("band", "content")
+    cells = mixed_bands.join(mixed_bands.groupBy("band").agg(F.count("*").alias("n")), "band")
+    shingles = described.join(mixed_bands.select("content").distinct(), "content").groupBy("content").agg(
+        F.first("shingles").alias("shingles"))
+    links = stored(similar_contents(cells, shingles, similarity), "similar-contents")
+    groups = linked_groups(links).select(F.col("id").alias("content"), "group")
+
+    again = shared.select("content").distinct().join(groups, "content", "left").select(
+        "content", F.coalesce("group", "content").alias("group"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "first")
+    members = stored(found.select("doc_id", "key", "first", "n_words", "content").join(again, "content").select(
+        "group", "n_words", place.alias("place")), "repeated-paragraphs")
+    stays = members.groupBy("group").agg(F.min("place").alias("stays"), F.max("place").alias("last")).where(
+        "stays < last").select("group", "stays")
+    removed = members.join(stays, "group").where("place > stays").groupBy("place.key").agg(
+        F.sort_array(F.collect_set(F.struct(F.col("place.first").alias("first_word"), "n_words", F.col(
+            "stays.doc_id").alias("component_id")))).alias("passages"))
     n_removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["n_words"])
     return rows.select("doc_id", "key").join(removed, "key", "left").select(
         "doc_id", F.coalesce(n_removed, F.lit(0).cast("long")).alias("n_removed"),
