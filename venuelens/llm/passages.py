@@ -176,12 +176,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
     found = stored(paragraphs(rows), "paragraphs")
     described = found.where("times > 0")
-    # One exchange serves both the sizes of the bands and their contents.
-    banded = described.select("content", "times", F.explode("bands").alias("band")).repartition("band")
-    sizes = banded.groupBy("band").agg(F.sum("times").alias("times"), F.min("content").alias("low"),
-                                       F.max("content").alias("high")).where("times > 1")
-    shared = stored(banded.join(sizes, "band").groupBy("band", "content").agg(
-        F.first(F.col("low") < F.col("high")).alias("differ")), "shared-bands")
+    band = Window.partitionBy("band")
+    banded = described.select("content", "times", F.explode("bands").alias("band")).select(
+        "band", "content", F.sum("times").over(band).alias("n"),
+        (F.min("content").over(band) < F.max("content").over(band)).alias("differ"))
+    shared = stored(banded.where("n > 1").select("band", "content", "differ").distinct(), "shared-bands")
     mixed_bands = shared.where("differ").select("band", "content")
     cells = mixed_bands.join(mixed_bands.groupBy("band").agg(F.count("*").alias("n")), "band")
     shingles = described.join(mixed_bands.select("content").distinct(), "content").groupBy("content").agg(
