@@ -70,3 +70,10 @@ def test_word_vectors_cover_frequent_words(spark, data_root):
     got = jobs.review_word_vectors(spark, str(data_root / "sf0.01")).toPandas()
     assert got.word.is_unique and len(got) > 100
     assert got.vector.map(len).eq(50).all()
+
+
+def test_clusters_may_settle_up_to_rounding(spark, data_root, monkeypatch):
+    asked, k_means = [], models.KMeans
+    monkeypatch.setattr(models, "KMeans", lambda **options: asked.append(options["tol"]) or k_means(**options))
+    jobs.member_clusters(spark, str(data_root / "sf0.001"))
+    assert asked and all(0 < tol <= 1e-9 for tol in asked)

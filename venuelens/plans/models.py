@@ -177,8 +177,10 @@ def member_profiles(members: DataFrame) -> DataFrame:
 def member_clusters(members: DataFrame, k: int = 8, runs: int = 10) -> DataFrame:
     """k-means clusters of member profiles, best of ``runs`` seeded runs.
 
-    Each run iterates until no centre moves, so the kept model is a fixed point:
-    every member sits with its nearest centre and every centre is its members' mean.
+    Each run iterates until no centre moves by more than rounding, so the kept model is a
+    fixed point: every member sits with its nearest centre and every centre is its members'
+    mean.  Sums of many members differ in their last digits with the order of the tasks, so
+    waiting for centres that stay exactly equal may never end.
     The feature vectors are checkpointed once and shared by all runs, which are
     submitted concurrently.
     """
@@ -187,7 +189,7 @@ def member_clusters(members: DataFrame, k: int = 8, runs: int = 10) -> DataFrame
     vectors = checkpoint_frame(
         profiles.select("user_id", "x", array_to_vector("x").alias("features")))
     def fit(seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, initMode="k-means||").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-10, initMode="k-means||").fit(vectors)
         if model.summary.numIter >= 300:
             raise RuntimeError("cluster centres still move after 300 rounds")
         return model.summary.trainingCost, seed, model
