@@ -144,3 +144,24 @@ def test_unfinished_results_are_errors(spark):
     for job in (friends.connected_components, friends.pagerank, friends.label_propagation):
         with pytest.raises(RuntimeError):
             job(ends, path, max_rounds=1)
+
+
+def moved_edge_types(spark, monkeypatch, run):
+    """Column types of the edge tables that ``run`` keeps for a small made-up graph."""
+    kept, keep = [], friends._checkpoint
+    monkeypatch.setattr(friends, "_checkpoint", lambda df: kept.append(df) or keep(df))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "src string, dst string")
+    run(spark.createDataFrame([(x,) for x in "abcde"], "id string"), edges).collect()
+    return {kind for df in kept if "id" not in df.columns for _, kind in df.dtypes}
+
+
+def test_pagerank_moves_numbers_not_ids(spark, monkeypatch):
+    assert "string" not in moved_edge_types(spark, monkeypatch, friends.pagerank)
+
+
+def test_lists_of_a_hub_are_split(spark):
+    links = spark.createDataFrame([(1, v) for v in range(100)] + [(2, 5)], "u long, v long")
+    rows = friends.neighbour_lists(links, longest=10).collect()
+    assert sorted(v for r in rows if r.u == 1 for v in r.near) == list(range(100))
+    assert {(r.u, r.degree) for r in rows} == {(1, 100), (2, 1)}
+    assert max(len(r.near) for r in rows) < 30

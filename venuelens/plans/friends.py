@@ -177,6 +177,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                                                   "component_size")
 
 
+def numbered_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(id, n) with a number for each vertex, and the ``edges`` as numbers (src, dst).
+
+    Numbers grow with the ids.  They take a fraction of an id's space in every exchange of
+    the rounds that follow.  ``vertices`` are distinct and include every edge end.
+    """
+    ids = _checkpoint(vertices.select("id").orderBy("id").select(
+        "id", F.monotonically_increasing_id().alias("n")))
+    links = edges.join(ids.select(F.col("id").alias("src"), F.col("n").alias("n_src")), "src").join(
+        ids.select(F.col("id").alias("dst"), F.col("n").alias("n_dst")), "dst")
+    return ids, links.select(F.col("n_src").alias("src"), F.col("n_dst").alias("dst"))
+
+
+def neighbour_lists(links: DataFrame, longest: int = 1000) -> DataFrame:
+    """(u, degree, near) for numbered ``links`` (u, v): lists of the vertices that u leads to.
+
+    A vertex of more than about ``longest`` neighbours has several lists.
+    """
+    degree = links.groupBy("u").agg(F.count("*").alias("degree"))
+    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("degree") / longest))
+    return links.join(degree, "u").groupBy("u", "degree", part.alias("part")).agg(
+        F.collect_list("v").alias("near")).drop("part")
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
@@ -186,34 +210,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     round.  Iteration stops when no rank moved by more than ``tol`` times the mean
     rank 1/N; ranks sum to 1.
     """
-    vertices = _checkpoint(vertices.select("id"))
-    n = vertices.count()
+    ids, links = numbered_graph(vertices, edges)
+    n = ids.count()
     if n == 0:
-        return vertices.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
-    out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = _checkpoint(edges.join(out_deg, "src").select(
-        "src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = _checkpoint(vertices.join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-        F.lit(1.0 / n).alias("rank")))
+        return ids.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
+    lists = _checkpoint(neighbour_lists(links.toDF("u", "v")))
+    has_out = lists.select(F.col("u").alias("n"), F.lit(True).alias("has_out")).distinct()
+    ranks = _checkpoint(ids.join(has_out, "n", "left").select(
+        "n", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        contrib = lists.join(ranks.select(F.col("n").alias("u"), "rank"), "u").select(
+            F.explode("near").alias("n"), (F.col("rank") / F.col("degree")).alias("c")).groupBy("n").agg(
+            F.sum("c").alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = _checkpoint(ranks.join(contrib, "id", "left").select(
-            "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
+        new = _checkpoint(ranks.join(contrib, "n", "left").select(
+            "n", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old")))
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks = new.select("id", "has_out", "rank")
+        ranks = new.select("n", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol / n:
             break
     else:
         raise RuntimeError(f"ranks still move after {max_rounds} rounds")
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+    return ids.join(ranks, "n").select(F.col("id").alias("user_id"), "rank")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
