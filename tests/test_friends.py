@@ -165,3 +165,7 @@ def test_lists_of_a_hub_are_split(spark):
     assert sorted(v for r in rows if r.u == 1 for v in r.near) == list(range(100))
     assert {(r.u, r.degree) for r in rows} == {(1, 100), (2, 1)}
     assert max(len(r.near) for r in rows) < 30
+
+
+def test_communities_move_numbers_not_ids(spark, monkeypatch):
+    assert "string" not in moved_edge_types(spark, monkeypatch, friends.label_propagation)

@@ -279,20 +279,22 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 5
     vertices keep theirs.  Each round a different half of the vertices may change, drawn by hash, so that neighbours
     do not swap labels for ever.
     """
-    und = undirected_edges(edges)
-    both = _checkpoint(_both_ways(und))
-    labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
+    ids, links = numbered_graph(vertices, edges)
+    lists = _checkpoint(neighbour_lists(_both_ways(undirected_edges(links))).drop("degree"))
+    labels = ids.select("id", "n", F.col("n").alias("label"))
+    # Votes are counted above the 32nd bit, those of neighbours also below it.
+    own = 1 << 32
     for turn in range(max_rounds):
-        seen = both.join(labels.withColumnRenamed("id", "u"), "u").select(
-            F.col("v").alias("id"), "label", F.lit(1).alias("near")).unionByName(
-            labels.withColumn("near", F.lit(0)))
-        best = seen.groupBy("id", "label").agg(
-            (-F.count("*")).alias("votes"), (-F.sum("near")).alias("near")).groupBy("id").agg(
-            F.min(F.struct("votes", "near", "label")).getField("label").alias("best"))
-        wanted = _checkpoint(labels.join(best, "id"))
+        seen = lists.join(labels.select(F.col("n").alias("u"), "label"), "u").select(
+            F.explode("near").alias("n"), "label", F.lit(own + 1).alias("votes")).unionByName(
+            labels.select("n", "label", F.lit(own).alias("votes")))
+        best = seen.groupBy("n", "label").agg((-F.sum("votes")).alias("votes")).groupBy("n").agg(
+            F.min(F.struct("votes", "label")).getField("label").alias("best"))
+        wanted = _checkpoint(labels.join(best, "n"))
         if wanted.where(F.col("best") != F.col("label")).isEmpty():
-            return labels.select(F.col("id").alias("user_id"), F.col("label").alias("community"))
+            names = ids.select(F.col("n").alias("label"), F.col("id").alias("community"))
+            return labels.join(names, "label").select(F.col("id").alias("user_id"), "community")
         may_change = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-        labels = wanted.select("id", F.when(may_change, F.col("best")).otherwise(F.col("label"))
+        labels = wanted.select("id", "n", F.when(may_change, F.col("best")).otherwise(F.col("label"))
                                .alias("label"))
     raise RuntimeError(f"labels still change after {max_rounds} rounds")
