@@ -3,7 +3,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from venuelens.plans.differences import delivery_differences, row_differences
+from venuelens.plans.differences import _with_digest, delivery_differences, row_differences
 from venuelens.plans.ingest import TABLES, clean_reviews, run_ingest, write_cleaned
 from venuelens.sources.feeds import FEEDS, FeedSet
 from venuelens.sources.tables import read_table
@@ -45,3 +45,9 @@ def test_no_rows(spark):
                             "review_id string, stars double, text string, useful long, user_id string"))
     added, removed, counts = row_differences(reviews, reviews)
     assert added.isEmpty() and removed.isEmpty() and tuple(counts.first()) == (0, 0, 0, 0)
+
+
+def test_digests_take_32_bytes(spark):
+    rows = _with_digest(spark.createDataFrame([("a", 1), ("a", None), (None, 1), ("a", 1)], "x string, y int")).collect()
+    assert [len(r._row) for r in rows] == [32] * 4
+    assert len({bytes(r._row) for r in rows}) == 3

@@ -13,8 +13,11 @@ from venuelens.sources.tables import read_table, write_tables
 
 
 def _with_digest(table: DataFrame) -> DataFrame:
-    """Add a SHA-256 that only equal rows share.  JSON names every field that is not null."""
-    return table.select("*", F.sha2(F.to_json(F.struct(*table.columns)), 256).alias("_row"))
+    """Add a SHA-256 that only equal rows share.  JSON names every field that is not null.
+
+    Digests move with every row, so they are kept as 32 bytes, not as text.
+    """
+    return table.select("*", F.unhex(F.sha2(F.to_json(F.struct(*table.columns)), 256)).alias("_row"))
 
 
 def row_differences(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
