@@ -86,3 +86,15 @@ def test_each_dict_attribute_is_parsed_once(spark, folder):
 def test_reports_without_words_never_read_review_texts(spark, folder, name):
     reviews = [s for s in read_schemas(plan_of(getattr(jobs, name)(spark, folder))) if "review_id" in s]
     assert reviews and not any("text" in s for s in reviews)
+
+
+def test_words_of_both_sides_are_counted_without_their_businesses(spark):
+    from venuelens.plans.words import side_counts
+    businesses = spark.createDataFrame([("b1", 0), ("b2", 1), ("b3", None)], "business_id string, is_open long")
+    reviews = spark.createDataFrame(
+        [("b1", "Good good"), ("b2", "good"), ("b3", "good"), ("b4", "good"), ("b2", None)], "business_id string, text string")
+    counts = side_counts(businesses, reviews)
+    assert [tuple(r) for r in counts.collect()] == [("good", 2, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 1 and "business_id" not in grouped[0]

@@ -20,18 +20,23 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return checkpoint_frame(df)
 
 
-def closed_vs_open_words(business_rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Words typical of reviews of closed (positive score) versus open businesses."""
+def side_counts(business_rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often each word occurs in reviews of closed and of open businesses.
+
+    Reviews learn their side before their words are counted, so a task holds one counter
+    for each word, not for each word of each business.
+    """
     side = business_rows.where(F.col("is_open").isin(0, 1)).select(
         "business_id", (F.col("is_open") == 0).alias("first_side"))
-    tokens = reviews.where(F.col("text").isNotNull()).select(
-        "business_id", F.explode(lower_nonempty_tokens("text")).alias("word"))
-    per_business = tokens.groupBy("business_id", "word").agg(F.count("*").alias("n"))
-    joined = per_business.join(side, "business_id")
-    counts = joined.groupBy("word").agg(
-        F.sum(F.when(F.col("first_side"), F.col("n")).otherwise(0)).alias("closed_count"),
-        F.sum(F.when(~F.col("first_side"), F.col("n")).otherwise(0)).alias("open_count"))
-    return smoothed_log_odds(counts, "closed_count", "open_count")
+    tokens = reviews.where(F.col("text").isNotNull()).select("business_id", "text").join(side, "business_id").select(
+        "first_side", F.explode(lower_nonempty_tokens("text")).alias("word"))
+    return tokens.groupBy("word").agg(F.count(F.when(F.col("first_side"), 1)).alias("closed_count"),
+                                      F.count(F.when(~F.col("first_side"), 1)).alias("open_count"))
+
+
+def closed_vs_open_words(business_rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Words typical of reviews of closed (positive score) versus open businesses."""
+    return smoothed_log_odds(side_counts(business_rows, reviews), "closed_count", "open_count")
 
 
 def closure_warnings(business_rows: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
