@@ -177,13 +177,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                                                   "component_size")
 
 
-def numbered_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def numbered_graph(vertices: DataFrame, edges: DataFrame,
+                   order: tuple[str, ...] = ("id",)) -> tuple[DataFrame, DataFrame]:
     """(id, n) with a number for each vertex, and the ``edges`` as numbers (src, dst).
 
-    Numbers grow with the ids.  They take a fraction of an id's space in every exchange of
+    Numbers grow with the ``order`` columns of ``vertices``.  They take a fraction of an id's space in every exchange of
     the rounds that follow.  ``vertices`` are distinct and include every edge end.
     """
-    ids = _checkpoint(vertices.select("id").orderBy("id").select(
+    ids = _checkpoint(vertices.orderBy(*order).select(
         "id", F.monotonically_increasing_id().alias("n")))
     links = edges.join(ids.select(F.col("id").alias("src"), F.col("n").alias("n_src")), "src").join(
         ids.select(F.col("id").alias("dst"), F.col("n").alias("n_dst")), "dst")
@@ -241,34 +242,29 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the undirected simple graph.
 
-    Edges are oriented from the lower to the higher (degree, id) end, so every
-    vertex has at most about sqrt(2m) out-neighbours and the wedges formed at one
-    vertex stay bounded even for hubs.  Each triangle is found once, at its lowest
-    vertex, and credited to all three corners.
+    Vertices are numbered by (degree, id) and edges lead to the higher number, so every
+    vertex has at most about sqrt(2m) out-neighbours, even a hub.  Along each edge the
+    lower end sends its further out-neighbours as one list, and those that the upper end
+    leads to as well close a triangle.  Each triangle is found once, at its lowest edge,
+    and credited to all three corners.
     """
     und = _checkpoint(undirected_edges(edges))
-    ends = und.select(F.col("a").alias("id")).unionByName(und.select(F.col("b").alias("id")))
-    degree = ends.groupBy("id").agg(F.count("*").alias("deg"))
-    da = degree.select(F.col("id").alias("a"), F.col("deg").alias("da"))
-    db = degree.select(F.col("id").alias("b"), F.col("deg").alias("db"))
-    ranked = und.join(da, "a").join(db, "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = _checkpoint(ranked.select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v")))
-    first = oriented.select("u", F.col("v").alias("v1"))
-    second = oriented.select("u", F.col("v").alias("v2"))
-    wedges = first.join(second, "u").where(F.col("v1") < F.col("v2"))
-    closing = und.select(F.col("a").alias("x"), F.col("b").alias("y"))
-    tri = wedges.join(closing, (F.least("v1", "v2") == F.col("x"))
-                      & (F.greatest("v1", "v2") == F.col("y")), "left_semi")
-    corners = (tri.select(F.col("u").alias("id"))
-               .unionByName(tri.select(F.col("v1").alias("id")))
-               .unionByName(tri.select(F.col("v2").alias("id"))))
-    counts = corners.groupBy("id").agg(F.count("*").alias("triangles"))
-    return degree.select("id").join(counts, "id", "left").select(
-        F.col("id").alias("user_id"), F.coalesce("triangles", F.lit(0)).cast("long")
-        .alias("triangles"))
+    degree = und.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("deg"))
+    ids, links = numbered_graph(degree, und.toDF("src", "dst"), order=("deg", "id"))
+    near = _checkpoint(links.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).groupBy(
+        "u").agg(F.sort_array(F.collect_list("v")).alias("near")))
+    sent = near.select("u", "near", F.posexplode("near").alias("at", "v")).where(
+        F.col("at") + 1 < F.size("near")).select(
+        "u", "v", F.slice("near", F.col("at") + 2, F.size("near")).alias("further"))
+    closed = sent.join(near.toDF("v", "far"), "v").select(
+        "u", "v", F.array_intersect("further", "far").alias("third")).where(F.size("third") > 0)
+    found = F.size("third").cast("long")
+    corners = closed.select(F.inline(F.concat(
+        F.array(F.struct(F.col("u").alias("n"), found.alias("c")), F.struct(F.col("v").alias("n"), found.alias("c"))),
+        F.transform("third", lambda w: F.struct(w.alias("n"), F.lit(1).cast("long").alias("c"))))))
+    counts = corners.groupBy("n").agg(F.sum("c").alias("triangles"))
+    return ids.join(counts, "n", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
