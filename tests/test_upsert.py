@@ -42,3 +42,19 @@ def test_another_number_of_buckets_is_an_error(spark, tmp_path):
         merge_delivery(spark, delivery, path, buckets=8)
     merge_delivery(spark, delivery, path, buckets=4)
     assert read_review_table(spark, path).count() == 3
+
+
+def test_files_stay_unless_a_known_review_changes(spark, tmp_path):
+    path = tmp_path / "table"
+
+    def files_after(*rows):
+        merge_delivery(spark, spark.createDataFrame(rows, SCHEMA), str(path), buckets=1)
+        return {f.name for f in path.rglob("*.parquet")}
+
+    first = files_after(*D1)
+    assert files_after(*D1) == first
+    added = files_after(D2[1])
+    assert added > first
+    assert not files_after(D2[0]) & added
+    assert normalise(read_review_table(spark, str(path)).select("review_id", "useful").collect()) == normalise(
+        [("r1", 5), ("r2", 0), ("r3", 0)])
