@@ -213,23 +213,27 @@ def review_topics(reviews: DataFrame, k: int = 10, vocab_size: int = 5000, min_d
     Words are lower-cased tokens without stop words; the vocabulary keeps the
     ``vocab_size`` most frequent words found in at least ``min_df`` reviews.  The
     online optimizer samples mini-batches, so each iteration is one distributed
-    pass and the driver holds only the k-by-vocabulary topic matrix.
+    pass and the driver holds only the k-by-vocabulary topic matrix.  Passes read
+    checkpointed word counts, so texts are split only for the vocabulary and the counts;
+    these lie in several even parts a core, as the passes cost far more than the reading.
     """
     rows = reviews.where(F.col("text").isNotNull()).select(
         "review_id", word_tokens("text").alias("tokens"))
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
-                             minDF=min_df)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
+                              minDF=min_df)
+    counting = Pipeline(stages=[stop, counter]).fit(rows)
+    vocab = counting.stages[1].vocabulary
+    parts = 4 * reviews.sparkSession.sparkContext.defaultParallelism
+    counts = checkpoint_frame(counting.transform(rows).select("review_id", "features").repartition(parts, "review_id"))
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=11,
-              topicDistributionCol="mixture")
-    fitted = Pipeline(stages=[stop, counts, lda]).fit(rows)
-    vocab = fitted.stages[1].vocabulary
-    topics = fitted.stages[2].describeTopics(words_per_topic).collect()
+              topicDistributionCol="mixture").fit(counts)
+    topics = lda.describeTopics(words_per_topic).collect()
     words = F.array(*[F.array(*[F.lit(vocab[i]) for i in t["termIndices"]])
                       for t in sorted(topics, key=lambda t: t["topic"])])
     mixture = vector_to_array("mixture")
     top = F.array_position(mixture, F.array_max(mixture)).cast("int")
-    return fitted.transform(rows).select(
+    return lda.transform(counts).select(
         "review_id", mixture.alias("topic_mixture"), (top - 1).alias("top_topic"),
         F.element_at(words, top).alias("top_topic_words"))
 
