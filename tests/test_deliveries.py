@@ -7,7 +7,7 @@ from tests.helpers import assert_same_bag
 from venuelens.plans import incremental, publishing
 from venuelens.plans.incremental import take_delivery
 from venuelens.plans.ingest import TABLES, run_ingest
-from venuelens.plans.reports import REPORT_TABLES, report_totals, run_reports
+from venuelens.plans.reports import REPORT_TABLES, described_word_counts, report_totals, run_reports
 from venuelens.sources.feeds import FEEDS, FeedSet
 from venuelens.sources.tables import read_table
 from venuelens.sources.versions import latest_version
@@ -67,6 +67,20 @@ def test_totals_by_hand(spark, tmp_path):
     assert weekly == {(1, 2), (2, 1), (None, 1)}
 
 
+def test_word_sums_are_shuffled_once_for_sums_and_report(spark):
+    business = spark.createDataFrame([("b", "Bar", 1, 4.0, "1", "c", "no"), ("b", "Inn", 1, 4.0, "1", "c", "no")],
+        "business_id string, name string, is_open long, stars double, postal_code string, categories string, WiFi string")
+    sums = spark.createDataFrame([("b", "so", 2), ("b", "so", 1), (None, "so", 1), ("x", None, 1)],
+                                 "business_id string, words string, word_count long")
+    words = incremental.added_up("word_sums", incremental.by_business(spark, sums)).persist()
+    assert words.count() == 3
+    report = described_word_counts(business, words)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and "Sort" not in plan      # only businesses move
+    assert {(r.name, r.words, r.word_count) for r in report.collect()} == {("Bar", "so", 3), ("Inn", "so", 3)}
+    words.unpersist()
+
+
 def test_deliveries_are_published_whole_or_not_at_all(spark, data_root, tmp_path, monkeypatch):
     whole = FeedSet(spark, str(data_root / "sf0.001"))
     root, lacking, empty = (str(tmp_path / n) for n in ("root", "lacking", "empty"))

@@ -37,15 +37,23 @@ def delivery_sums(review: DataFrame, checkin: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def added_up(name: str, one: DataFrame, other: DataFrame) -> DataFrame:
-    """Two tables of sums as one; null keys are equal."""
+def added_up(name: str, sums: DataFrame) -> DataFrame:
+    """A table of sums with one row per key; null keys are equal."""
     keys = SUM_KEYS[name]
-    return one.unionByName(other).groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in one.columns if c not in keys])
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
 
 
-def _write_reports(spark: SparkSession, business: DataFrame, folder: str) -> None:
-    reviews, words, checkins = (read_table(spark, folder, name) for name in SUM_KEYS)
+def by_business(spark: SparkSession, sums: DataFrame) -> DataFrame:
+    """``sums`` dealt by business, so that adding up and joining with businesses need no further shuffle.
+
+    The number of partitions is given, as adaptive execution would merge partitions otherwise
+    and the join would have to deal them anew.
+    """
+    return sums.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "business_id")
+
+
+def _write_reports(spark: SparkSession, business: DataFrame, words: DataFrame, folder: str) -> None:
+    reviews, checkins = (read_table(spark, folder, name) for name in ("review_sums", "checkin_sums"))
     rated = F.when(F.col("rated") > 0, F.round(F.col("stars") / F.col("rated"), 0))
     write_tables({
         "review_count": named_review_counts(business, reviews.select("business_id", "review_count")),
@@ -72,7 +80,14 @@ def take_delivery(spark: SparkSession, root: str, delivery: str, business: DataF
     last, new = latest_version(spark, root), delivery_sums(review, checkin)
 
     def write(folder: str) -> None:
-        write_tables({name: added_up(name, read_table(spark, last.folder, name), sums) if last else sums
-                      for name, sums in new.items()}, folder)
-        _write_reports(spark, business, folder)
+        sums = {name: read_table(spark, last.folder, name).unionByName(rows) if last else rows
+                for name, rows in new.items()}
+        sums["word_sums"] = by_business(spark, sums["word_sums"])
+        sums = {name: added_up(name, rows) for name, rows in sums.items()}
+        words = sums["word_sums"].persist()      # written as sums, then joined for the report
+        try:
+            write_tables(sums, folder)
+            _write_reports(spark, business, words, folder)
+        finally:
+            words.unpersist()
     return publish(spark, root, delivery, write).folder

@@ -3,9 +3,9 @@
 Every report aggregates the fact table first and joins business attributes to
 the aggregate, so the join sees one row per (bucket, business) instead of one
 row per review or check-in.  Counts and means combine map-side, which keeps a
-business holding a large share of all reviews from overloading one task.  Joins
-carry no hint: adaptive execution turns them into broadcast joins when the
-business side is measured small, splits skewed partitions otherwise.
+business holding a large share of all reviews from overloading one task.  Only the
+join of words carries a hint: adaptive execution turns the others into broadcast joins
+when the business side is measured small, splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -55,9 +55,12 @@ def review_word_counts(business: DataFrame, review: DataFrame) -> DataFrame:
 
 
 def described_word_counts(business: DataFrame, counts: DataFrame) -> DataFrame:
-    """`review_word_counts` from the counts per business_id and word."""
+    """`review_word_counts` from the counts per business_id and word.
+
+    The hint has the few businesses of a partition hashed; a merge join would sort all words.
+    """
     attrs = business.select("business_id", "name", "is_open", "stars", "postal_code",
-                            "categories", "WiFi")
+                            "categories", "WiFi").hint("shuffle_hash")
     return counts.join(attrs, "business_id", "inner").select(
         "business_id", "words", "word_count", "name", "is_open", "stars", "postal_code",
         "categories", "WiFi")
