@@ -98,3 +98,17 @@ def test_words_of_both_sides_are_counted_without_their_businesses(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert len(grouped) == 1 and "business_id" not in grouped[0]
+
+
+def test_closure_warnings_count_words_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    from venuelens.plans import words
+    businesses = spark.createDataFrame([("c", 0), ("o", 1)], "business_id string, is_open long")
+    reviews = spark.createDataFrame(
+        [*[(f"r{i}", "c", "rats") for i in range(4)], ("r4", "o", "Rats nice nice"), ("r4", "o", "Rats nice nice"),
+         ("r5", "x", "rats")], "review_id string, business_id string, text string")
+    kept, checkpointed = [], words._checkpointed
+    monkeypatch.setattr(words, "REVIEWS_PER_TASK", 1, raising=False)
+    monkeypatch.setattr(words, "_checkpointed", lambda df: kept.append(df) or checkpointed(df))
+    found = words.closure_warnings(businesses, reviews).collect()
+    assert [(r.business_id, r.rank, r.word, r.word_count) for r in found] == [("o", 1, "rats", 1)]
+    assert kept[0].rdd.getNumPartitions() == 7

@@ -14,12 +14,18 @@ from venuelens.functions.text import lower_nonempty_tokens, word_tokens
 from venuelens.operators.ranking import top_k_per_group
 from venuelens.session import checkpoint_frame
 
+REVIEWS_PER_TASK = 10_000
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return checkpoint_frame(df)
 
 
+def tasks_for(reviews: DataFrame) -> int:
+    """So many partitions that one holds the same amount however many reviews there are."""
+    return max(1, -(-reviews.count() // REVIEWS_PER_TASK))
+
+
 def side_counts(business_rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """How often each word occurs in reviews of closed and of open businesses.
 
@@ -44,13 +50,16 @@ def closure_warnings(business_rows: DataFrame, reviews: DataFrame, k: int = 10)
 
     ``business_rows`` has business_id and is_open, one row per business.  Copies of a review
     count once.  A word's score is its count in the business's reviews times its log-odds.
+    More reviews are counted in more tasks, not in larger ones.
     """
-    texts = reviews.select("review_id", "business_id", "text").dropna().distinct()
+    tasks = tasks_for(reviews)
     side = business_rows.where(F.col("is_open").isin(0, 1)).select("business_id", "is_open")
+    texts = (reviews.select("review_id", "business_id", "text").dropna()
+             .join(side.hint("shuffle_hash"), "business_id").repartition(tasks, "review_id").distinct())
     counts = _checkpointed(
-        texts.select("business_id", F.explode(word_tokens("text")).alias("word"))
-        .groupBy("business_id", "word").agg(F.count("*").alias("word_count"))
-        .join(side, "business_id"))
+        texts.select("business_id", "is_open", F.explode(word_tokens("text")).alias("word"))
+        .repartition(tasks, "business_id", "word")
+        .groupBy("business_id", "is_open", "word").agg(F.count("*").alias("word_count")))
     sides = counts.groupBy("word").agg(
         F.sum(F.when(F.col("is_open") == 0, F.col("word_count")).otherwise(0)).alias("closed_count"),
         F.sum(F.when(F.col("is_open") == 1, F.col("word_count")).otherwise(0)).alias("open_count"))
